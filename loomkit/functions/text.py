@@ -30,7 +30,7 @@ def tweet_tokens(text: Column | str) -> Column:
     """
     col = F.col(text) if isinstance(text, str) else text
     lowered = F.lower(col)
-    stripped = F.regexp_replace(lowered, TOKEN_DELIMITER + "+$", "")
+    stripped = F.regexp_replace(lowered, TOKEN_DELIMITER + "+\\z", "")
     empty = F.array().cast("array<string>")
     return (F.when(col.isNull(), empty)
             .when(lowered == "", F.array(F.lit("")))
@@ -47,12 +47,12 @@ def plain_decimal(x: Column | str) -> Column:
     """
     col = F.col(x) if isinstance(x, str) else x
     s = col.cast("string")
-    mant = F.regexp_extract(s, r"^(-?)(\d)\.(\d+)E(-?\d+)$", 0)
-    sign = F.regexp_extract(s, r"^(-?)(\d)\.(\d+)E(-?\d+)$", 1)
-    lead = F.regexp_extract(s, r"^(-?)(\d)\.(\d+)E(-?\d+)$", 2)
-    frac_raw = F.regexp_extract(s, r"^(-?)(\d)\.(\d+)E(-?\d+)$", 3)
-    frac = F.regexp_replace(frac_raw, "0+$", "")
-    exp = F.regexp_extract(s, r"^(-?)(\d)\.(\d+)E(-?\d+)$", 4).cast("int")
+    mant = F.regexp_extract(s, r"^(-?)(\d)\.(\d+)E(-?\d+)\z", 0)
+    sign = F.regexp_extract(s, r"^(-?)(\d)\.(\d+)E(-?\d+)\z", 1)
+    lead = F.regexp_extract(s, r"^(-?)(\d)\.(\d+)E(-?\d+)\z", 2)
+    frac_raw = F.regexp_extract(s, r"^(-?)(\d)\.(\d+)E(-?\d+)\z", 3)
+    frac = F.regexp_replace(frac_raw, "0+\\z", "")
+    exp = F.regexp_extract(s, r"^(-?)(\d)\.(\d+)E(-?\d+)\z", 4).cast("int")
     flen = F.length(frac)
     # Positive exponent: shift the point right by ``exp`` digits.
     pos_short = F.concat(sign, lead, frac, F.repeat(F.lit("0"), exp - flen), F.lit(".0"))

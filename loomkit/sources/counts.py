@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loomkit.sources.files import require_absent
 
 # A valid line: ASCII digits, one tab, then a non-empty word taken verbatim.
-COUNT_LINE_PATTERN = r"(?s)^([0-9]+)\t(.+)$"
+COUNT_LINE_PATTERN = r"(?s)^([0-9]+)\t(.+)\z"
 
 
 def parse_count_lines(lines: DataFrame, line_col: str = "line",
@@ -51,6 +51,6 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
     """Read ``count<TAB>word`` lines back, splitting at the first tab."""
     lines = spark.read.text(path)
     return lines.select(
-        F.regexp_extract("value", r"(?s)^([^\t]*)\t(.*)$", 1).cast("bigint").alias("cnt"),
-        F.regexp_extract("value", r"(?s)^([^\t]*)\t(.*)$", 2).alias("word"),
+        F.regexp_extract("value", r"(?s)^([^\t]*)\t(.*)\z", 1).cast("bigint").alias("cnt"),
+        F.regexp_extract("value", r"(?s)^([^\t]*)\t(.*)\z", 2).alias("word"),
     ).select("word", "cnt")
