@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.operators import sketches, words as W
+from loomkit.operators.dedup import first_per_key
 from loomkit.session import scratch_path
 from loomkit.sources.counts import (parse_count_lines, read_word_counts,
                                     write_word_counts)
@@ -333,3 +334,16 @@ def word_count_file_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 WORD_COUNT_FILE_ROUNDTRIP_SQL = "WITH" + _WORDS_CTE + \
     f"SELECT word, cnt FROM counts WHERE corpus = '{CORPUS_A}'"
 
+
+
+def dedupe_corpus_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of files loaded more than once, kept from the first load only
+    (smallest line_id per file and line number)."""
+    return first_per_key(_lines(spark, folder), ["file_name", "line_no"], ["line_id"])
+
+
+DEDUPE_CORPUS_FILES_SQL = """
+SELECT line_id, corpus, file_name, line_no, text FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY line_id) AS rn
+  FROM corpus_lines) WHERE rn = 1
+"""
