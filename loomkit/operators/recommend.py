@@ -76,8 +76,11 @@ def item_pairs(ratings: DataFrame) -> DataFrame:
 def item_cooccurrence(ratings: DataFrame) -> DataFrame:
     """Symmetric co-occurrence counts without a diagonal:
     ``item_id, other_id, cnt``."""
-    half = (_half_pairs(user_item_counts(ratings))
-            .groupBy("i", "j").agg(F.sum("w").alias("cnt")))
+    return _cooccurrence(user_item_counts(ratings))
+
+
+def _cooccurrence(ui: DataFrame) -> DataFrame:
+    half = _half_pairs(ui).groupBy("i", "j").agg(F.sum("w").alias("cnt"))
     return _mirror(half, "i", "j", ["cnt"])
 
 
@@ -109,7 +112,10 @@ def candidate_items(ratings: DataFrame) -> DataFrame:
     """Items with at least one co-occurring item: the items of baskets that
     hold two or more distinct items (the keys of the co-occurrence matrix,
     found without building it)."""
-    ui = ratings.select("user_id", "item_id").distinct()
+    return _candidates(ratings.select("user_id", "item_id").distinct())
+
+
+def _candidates(ui: DataFrame) -> DataFrame:
     multi = (ui.groupBy("user_id").agg(F.count(F.lit(1)).alias("d"))
              .filter(F.col("d") >= 2).select("user_id"))
     return ui.join(multi, "user_id", "left_semi").select("item_id").distinct()
@@ -124,19 +130,23 @@ def _restrict(df: DataFrame, users: DataFrame | None) -> DataFrame:
 
 def unrated_candidates(ratings: DataFrame, users: DataFrame | None = None,
                        candidates: DataFrame | None = None) -> DataFrame:
-    """Every (user, candidate item) pair where the user never rated the item.
+    """Every (user, candidate item) pair where the user never rated the item."""
+    return _unrated(user_item_counts(ratings), users, candidates)
+
 
-    Candidates are cut into blocks of at most ``GRID_BLOCK_ITEMS`` items held
-    as arrays; each user row meets each block through an equi-join on the
-    block number and keeps the block items missing from its own rated set.
-    Only the block table (at most the candidate list) is ever broadcast, and
+def _unrated(ui: DataFrame, users: DataFrame | None = None,
+             candidates: DataFrame | None = None) -> DataFrame:
+    """Candidates are cut into blocks of at most ``GRID_BLOCK_ITEMS`` items
+    held as arrays; each user row meets each block through an equi-join on
+    the block number and keeps the block items missing from its own rated
+    set. Only the block table (at most the candidate list) is broadcast, and
     only once its size is checked."""
-    rated = _restrict(ratings, users).groupBy("user_id").agg(
+    rated = _restrict(ui, users).groupBy("user_id").agg(
         F.collect_set("item_id").alias("_rated"))
-    cands = candidates if candidates is not None else candidate_items(ratings)
+    cands = candidates if candidates is not None else _candidates(ui)
     n_cands = cands.count()
     if n_cands == 0:
-        return ratings.sparkSession.createDataFrame([], "user_id string, item_id bigint")
+        return ui.sparkSession.createDataFrame([], "user_id string, item_id bigint")
     n_blocks = max(1, math.ceil(n_cands / GRID_BLOCK_ITEMS))
     blocks = (cands.groupBy(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)).alias("_blk"))
               .agg(F.collect_list("item_id").alias("_items")))
@@ -149,24 +159,24 @@ def unrated_candidates(ratings: DataFrame, users: DataFrame | None = None,
                          .alias("item_id"))
 
 
-def _user_vectors(ratings: DataFrame) -> DataFrame:
-    return ratings.groupBy("user_id", "item_id").agg(F.max("rating").alias("r"))
-
-
 def nonzero_scores(ratings: DataFrame, cooc: DataFrame | None = None,
                    users: DataFrame | None = None) -> DataFrame:
-    """Scores of unrated items that co-occur with something the user rated.
+    """Scores of unrated items that co-occur with something the user rated."""
+    return _nonzero(user_item_counts(ratings), cooc, users)
+
 
-    With ``cooc`` given (or for all users) this is a sparse matrix-vector
+def _nonzero(ui: DataFrame, cooc: DataFrame | None = None,
+             users: DataFrame | None = None) -> DataFrame:
+    """With ``cooc`` given (or for all users) this is a sparse matrix-vector
     product: ratings joined to matrix rows on the rated item, summed per
     (user, item). For a batch of ``users`` without a precomputed matrix the
     product is reassociated through user-user weights
-    ``w(u,v) = sum_j r(u,j) m(v,j)`` so only the needed part of the matrix
-    is ever touched; for an unrated item ``i`` the two forms are equal.
+    ``w(u,v) = sum_j r(u,j) m(v,j)``, so only the part of the matrix that
+    the batch needs is ever touched; for an unrated item ``i`` the two forms
+    are equal because ``i`` never equals a rated ``j``.
     """
-    vec = _restrict(_user_vectors(ratings), users)
+    vec = _restrict(ui.select("user_id", "item_id", "r"), users)
     if cooc is None and users is not None:
-        ui = user_item_counts(ratings).select("user_id", "item_id", "m")
         mv = ui.select(F.col("user_id").alias("v"), F.col("item_id").alias("j"),
                        F.col("m").alias("mvj"))
         w = (vec.join(mv, vec.item_id == mv.j)
@@ -174,10 +184,10 @@ def nonzero_scores(ratings: DataFrame, cooc: DataFrame | None = None,
         mi = ui.select(F.col("user_id").alias("v"), "item_id", F.col("m").alias("mvi"))
         raw = (w.join(mi, "v").groupBy("user_id", "item_id")
                .agg(F.sum(F.col("w") * F.col("mvi")).alias("score")))
-        raw = raw.join(candidate_items(ratings), "item_id", "left_semi")
+        raw = raw.join(_candidates(ui.select("user_id", "item_id")), "item_id", "left_semi")
     else:
         if cooc is None:
-            cooc = item_cooccurrence(ratings)
+            cooc = _cooccurrence(ui)
         c = cooc.select(F.col("other_id").alias("j"), "item_id", "cnt")
         raw = (vec.select("user_id", F.col("item_id").alias("j"), "r").join(c, "j")
                .groupBy("user_id", "item_id")
@@ -192,10 +202,18 @@ def recommend(ratings: DataFrame, users: DataFrame | None = None,
     """``user_id, item_id, score`` for every unrated candidate of every user
     (or of ``users``), zero scores included unless ``include_zero`` is False.
     The matrix always comes from everybody's ratings."""
-    scores = nonzero_scores(ratings, cooc, users)
+    return recommend_from_counts(user_item_counts(ratings), users, include_zero, cooc)
+
+
+def recommend_from_counts(ui: DataFrame, users: DataFrame | None = None,
+                          include_zero: bool = True,
+                          cooc: DataFrame | None = None) -> DataFrame:
+    """As ``recommend``, from per-(user, item) state ``user_id, item_id, m, r``
+    (row count and largest rating), e.g. maintained by a stream."""
+    scores = _nonzero(ui, cooc, users)
     if not include_zero:
         return scores
-    grid = unrated_candidates(ratings, users)
+    grid = _unrated(ui, users)
     return (grid.join(scores, ["user_id", "item_id"], "left")
             .select("user_id", "item_id",
                     F.coalesce("score", F.lit(0.0)).alias("score")))

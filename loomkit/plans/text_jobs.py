@@ -267,7 +267,7 @@ READ_COUNT_LINES_SQL = "WITH" + _COUNT_LINES_CTE + \
 
 
 def _count_file_corpus(col: str = "file_name"):
-    return F.split(F.col(col), "/").getItem(1)
+    return F.get(F.split(F.col(col), "/"), 1)
 
 
 def merge_count_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,8 +32,8 @@ def with_validation(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``reason`` (null for a valid line, else the first failing check)."""
     line = F.col(line_col)
     fields = _fields(line)
-    f2 = fields.getItem(1)
-    f3 = F.regexp_replace(fields.getItem(2),
+    f2 = F.get(fields, 1)
+    f3 = F.regexp_replace(F.get(fields, 2),
                           f"^{CONTROL_OR_SPACE}+|{CONTROL_OR_SPACE}+\\z", "")
     item = F.when(f2.rlike(ITEM_PATTERN), f2.try_cast("bigint"))
     item_ok = item.isNotNull() & item.between(INT32_MIN, INT32_MAX)
@@ -45,7 +45,7 @@ def with_validation(lines: DataFrame, line_col: str = "line") -> DataFrame:
               .when(~rating_ok, F.lit("bad_rating")))
     return lines.select(
         "*",
-        fields.getItem(0).alias("user_id"),
+        F.get(fields, 0).alias("user_id"),
         item.alias("item_id"),
         rating.alias("rating"),
         reason.alias("reason"))
