@@ -32,7 +32,8 @@ def drop_stopwords(word_rows: DataFrame, stop_words: DataFrame,
     A left anti join; the stop list is broadcast only once its size is
     proven small."""
     stop = stop_words.select(F.col("word").alias(word_col)).distinct()
-    return word_rows.join(broadcast_if_small(stop), on=word_col, how="left_anti")
+    return (word_rows.join(broadcast_if_small(stop), on=word_col, how="left_anti")
+            .select(*word_rows.columns))
 
 
 def word_counts(word_rows: DataFrame, by: Sequence[str] = (),
