@@ -20,12 +20,15 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomkit.session import broadcast_if_small
+from loomkit.session import broadcast_if_small, row_count_at_most
 
 # Candidate items per block when pairing users with every candidate; a block
 # is one array value, so this bounds the size of a single row.
 GRID_BLOCK_ITEMS = 50_000
 
+# Largest co-occurrence matrix (in cells) that is broadcast for scoring.
+BROADCAST_MATRIX_CELLS = 5_000_000
+
 
 def user_item_counts(ratings: DataFrame) -> DataFrame:
     """``user_id, item_id, m, r``: rows per (user, item) and largest rating."""
@@ -136,44 +139,55 @@ def unrated_candidates(ratings: DataFrame, users: DataFrame | None = None,
 
 def _unrated(ui: DataFrame, users: DataFrame | None = None,
              candidates: DataFrame | None = None) -> DataFrame:
-    """Candidates are cut into blocks of at most ``GRID_BLOCK_ITEMS`` items
+    """``user_id, item_id`` of every candidate a user has not rated."""
+    grid = _grid(ui, users, candidates)
+    return grid.select("user_id", F.explode(F.array_except("_items", "_rated")).alias("item_id"))
+
+
+def _grid(ui: DataFrame, users: DataFrame | None = None,
+          candidates: DataFrame | None = None) -> DataFrame:
+    """One row per (user, candidate block): ``user_id, _rated, _items``.
+
+    Candidates are cut into blocks of at most ``GRID_BLOCK_ITEMS`` items
     held as arrays; each user row meets each block through an equi-join on
-    the block number and keeps the block items missing from its own rated
-    set. Only the block table (at most the candidate list) is broadcast, and
-    only once its size is checked."""
+    the block number. Only the block table (at most the candidate list) is
+    broadcast, and only once its size is checked."""
     rated = _restrict(ui, users).groupBy("user_id").agg(
         F.collect_set("item_id").alias("_rated"))
     cands = candidates if candidates is not None else _candidates(ui)
     n_cands = cands.count()
-    if n_cands == 0:
-        return ui.sparkSession.createDataFrame([], "user_id string, item_id bigint")
     n_blocks = max(1, math.ceil(n_cands / GRID_BLOCK_ITEMS))
     blocks = (cands.groupBy(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)).alias("_blk"))
               .agg(F.collect_list("item_id").alias("_items")))
-    users_per_block = rated.select("user_id", "_rated",
-                                   F.explode(F.sequence(F.lit(0).cast("long"),
-                                                        F.lit(n_blocks - 1).cast("long")))
-                                   .alias("_blk"))
-    joined = users_per_block.join(broadcast_if_small(blocks, 64), "_blk")
-    return joined.select("user_id", F.explode(F.array_except("_items", "_rated"))
-                         .alias("item_id"))
+    block_ids = F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))
+    # Each user row expands to every candidate, so spread users over an
+    # explicit number of partitions rather than one sized for the input.
+    users_per_block = (rated.repartition(_fanout_partitions(ui), "user_id")
+                       .select("user_id", "_rated", F.explode(block_ids).alias("_blk")))
+    return users_per_block.join(broadcast_if_small(blocks, 64), "_blk") \
+        .select("user_id", "_rated", "_items")
 
 
 def nonzero_scores(ratings: DataFrame, cooc: DataFrame | None = None,
                    users: DataFrame | None = None) -> DataFrame:
     """Scores of unrated items that co-occur with something the user rated."""
-    return _nonzero(user_item_counts(ratings), cooc, users)
-
-
-def _nonzero(ui: DataFrame, cooc: DataFrame | None = None,
-             users: DataFrame | None = None) -> DataFrame:
-    """With ``cooc`` given (or for all users) this is a sparse matrix-vector
-    product: ratings joined to matrix rows on the rated item, summed per
-    (user, item). For a batch of ``users`` without a precomputed matrix the
-    product is reassociated through user-user weights
-    ``w(u,v) = sum_j r(u,j) m(v,j)``, so only the part of the matrix that
-    the batch needs is ever touched; for an unrated item ``i`` the two forms
-    are equal because ``i`` never equals a rated ``j``.
+    return _scores(user_item_counts(ratings), cooc, users, include_zero=False)
+
+
+def _products(ui: DataFrame, cooc: DataFrame | None, users: DataFrame | None) -> DataFrame:
+    """Partial products ``user_id, item_id, p`` whose sum per (user, item)
+    is the score (rated items included; they are removed later).
+
+    With a matrix (given, or built for all users) this is a sparse
+    matrix-vector product: each user's ratings meet the matrix rows of the
+    rated items. A matrix of checked size is broadcast and the ratings stay
+    partitioned by user, so the per-(user, item) sums need no further
+    shuffle; a larger matrix is joined by a shuffle on the rated item, with
+    hot items split by adaptive skew handling. For a batch of ``users``
+    without a precomputed matrix the product is reassociated through
+    user-user weights ``w(u,v) = sum_j r(u,j) m(v,j)``, so only the part of
+    the matrix the batch needs is ever touched; for an unrated item ``i``
+    both forms agree because ``i`` never equals a rated ``j``.
     """
     vec = _restrict(ui.select("user_id", "item_id", "r"), users)
     if cooc is None and users is not None:
@@ -182,19 +196,51 @@ def _nonzero(ui: DataFrame, cooc: DataFrame | None = None,
         w = (vec.join(mv, vec.item_id == mv.j)
              .groupBy("user_id", "v").agg(F.sum(F.col("r") * F.col("mvj")).alias("w")))
         mi = ui.select(F.col("user_id").alias("v"), "item_id", F.col("m").alias("mvi"))
-        raw = (w.join(mi, "v").groupBy("user_id", "item_id")
-               .agg(F.sum(F.col("w") * F.col("mvi")).alias("score")))
-        raw = raw.join(_candidates(ui.select("user_id", "item_id")), "item_id", "left_semi")
+        # An unrated item reached through a neighbour v shares v's basket
+        # with a rated item, so it is always a candidate.
+        return w.join(mi, "v").select("user_id", "item_id",
+                                      (F.col("w") * F.col("mvi")).alias("p"))
+    if cooc is None:
+        cooc = _cooccurrence(ui)
+    c = cooc.select(F.col("other_id").alias("j"), "item_id", "cnt")
+    v = vec.select("user_id", F.col("item_id").alias("j"), "r")
+    if row_count_at_most(c, BROADCAST_MATRIX_CELLS):
+        # An explicit count: the ratings are small but each row fans out to
+        # a whole matrix row, so size-based coalescing would starve the join.
+        joined = v.repartition(_fanout_partitions(ui), "user_id").join(F.broadcast(c), "j")
     else:
-        if cooc is None:
-            cooc = _cooccurrence(ui)
-        c = cooc.select(F.col("other_id").alias("j"), "item_id", "cnt")
-        raw = (vec.select("user_id", F.col("item_id").alias("j"), "r").join(c, "j")
-               .groupBy("user_id", "item_id")
-               .agg(F.sum(F.col("r") * F.col("cnt")).alias("score")))
-    rated = vec.select("user_id", "item_id")
-    return raw.join(rated, ["user_id", "item_id"], "left_anti") \
-        .select("user_id", "item_id", F.col("score").cast("double"))
+        joined = v.join(c, "j")
+    return joined.select("user_id", "item_id", (F.col("r") * F.col("cnt")).alias("p"))
+
+
+def _fanout_partitions(df: DataFrame) -> int:
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def _scores(ui: DataFrame, cooc: DataFrame | None, users: DataFrame | None,
+            include_zero: bool) -> DataFrame:
+    """Sum partial products per (user, item) in one aggregation that also
+    sees a marker row for every rated pair (to drop them) and, with
+    ``include_zero``, a zero row for every candidate of every user."""
+    prod = _products(ui, cooc, users).select(
+        "user_id", "item_id", "p", F.lit(1).alias("_hit"), F.lit(0).alias("_rated"))
+    rated = _restrict(ui, users).select(
+        "user_id", "item_id", F.lit(0.0).alias("p"), F.lit(0).alias("_hit"),
+        F.lit(1).alias("_rated"))
+    parts = prod.unionByName(rated)
+    if include_zero:
+        zeros = _grid(ui, users).select(
+            "user_id", F.explode("_items").alias("item_id"), F.lit(0.0).alias("p"),
+            F.lit(0).alias("_hit"), F.lit(0).alias("_rated"))
+        parts = parts.unionByName(zeros)
+    summed = parts.groupBy("user_id", "item_id").agg(
+        F.sum("p").alias("score"), F.max("_hit").alias("_hit"), F.max("_rated").alias("_rated"))
+    keep = F.col("_rated") == 0
+    if not include_zero:
+        keep = keep & (F.col("_hit") == 1)
+    return summed.filter(keep).select("user_id", "item_id", F.col("score").cast("double"))
 
 
 def recommend(ratings: DataFrame, users: DataFrame | None = None,
@@ -210,13 +256,7 @@ def recommend_from_counts(ui: DataFrame, users: DataFrame | None = None,
                           cooc: DataFrame | None = None) -> DataFrame:
     """As ``recommend``, from per-(user, item) state ``user_id, item_id, m, r``
     (row count and largest rating), e.g. maintained by a stream."""
-    scores = _nonzero(ui, cooc, users)
-    if not include_zero:
-        return scores
-    grid = _unrated(ui, users)
-    return (grid.join(scores, ["user_id", "item_id"], "left")
-            .select("user_id", "item_id",
-                    F.coalesce("score", F.lit(0.0)).alias("score")))
+    return _scores(ui, cooc, users, include_zero)
 
 
 def top_per_key(df: DataFrame, key: str, order: list, k: int,
