@@ -59,6 +59,21 @@ def common_words(counts_a: DataFrame, counts_b: DataFrame) -> DataFrame:
             .select("word", "cnt_a", "cnt_b", F.least("cnt_a", "cnt_b").alias("cnt")))
 
 
+def common_words_tagged(word_rows: DataFrame, tag_col: str, a, b) -> DataFrame:
+    """Common words of two tagged word streams in one aggregation.
+
+    ``word_rows`` holds ``tag_col`` and ``word`` for both sides; each word
+    is counted per side with conditional counts, so both corpora are read
+    in one scan and shuffled once, with no join. Returns
+    ``word, cnt_a, cnt_b, cnt``."""
+    tag = F.col(tag_col)
+    counts = (word_rows.filter(tag.isin(a, b)).groupBy("word")
+              .agg(F.count(F.when(tag == a, 1)).alias("cnt_a"),
+                   F.count(F.when(tag == b, 1)).alias("cnt_b")))
+    return (counts.filter((F.col("cnt_a") > 0) & (F.col("cnt_b") > 0))
+            .select("word", "cnt_a", "cnt_b", F.least("cnt_a", "cnt_b").alias("cnt")))
+
+
 def rank_order(cnt_col: str = "cnt", word_col: str = "word") -> list:
     """Count descending, then word ascending (byte order equals code-point
     order for UTF-8)."""

@@ -118,10 +118,18 @@ WORD_COUNTS_PER_CORPUS_SQL = "WITH" + _WORDS_CTE + "SELECT corpus, word, cnt FRO
 
 def common_words_all(spark: SparkSession, folder: str) -> DataFrame:
     """Every word of both corpora A and B with both counts and the smaller."""
-    counts = _corpus_counts(spark, folder)
-    a = counts.filter(F.col("corpus") == CORPUS_A)
-    b = counts.filter(F.col("corpus") == CORPUS_B)
-    return W.common_words(a, b)
+    return common_words_of(_lines(spark, folder), _wordcount_stops(spark, folder),
+                           CORPUS_A, CORPUS_B)
+
+
+def common_words_of(lines: DataFrame, stop_words: DataFrame, corpus_a: str,
+                    corpus_b: str) -> DataFrame:
+    """Common non-stop words of two corpora of ``corpus_lines``: one scan of
+    both corpora, one aggregation with a count per corpus."""
+    both = lines.filter(F.col("corpus").isin(corpus_a, corpus_b))
+    rows = W.drop_stopwords(both.select("corpus", F.explode(W.words("text")).alias("word")),
+                            stop_words)
+    return W.common_words_tagged(rows, "corpus", corpus_a, corpus_b)
 
 
 COMMON_WORDS_ALL_SQL = "WITH" + _WORDS_CTE + f"""
@@ -143,9 +151,11 @@ def top_common_words(spark: SparkSession, folder: str) -> DataFrame:
 def top_common_words_result(corpus_a: DataFrame, corpus_b: DataFrame,
                             stop_words: DataFrame, k: int = TOP_K) -> DataFrame:
     """The pipeline on two corpora of ``text`` lines and a stop-word table."""
-    a = W.counted_words(corpus_a.select("text"), stop_words)
-    b = W.counted_words(corpus_b.select("text"), stop_words)
-    return _ranked(W.top_k(W.common_words(a, b), k))
+    tagged = (corpus_a.select(F.lit("a").alias("_side"), "text")
+              .unionByName(corpus_b.select(F.lit("b").alias("_side"), "text")))
+    rows = W.drop_stopwords(tagged.select("_side", F.explode(W.words("text")).alias("word")),
+                            stop_words)
+    return _ranked(W.top_k(W.common_words_tagged(rows, "_side", "a", "b"), k))
 
 
 def run_top_common_words(corpus_a: DataFrame, corpus_b: DataFrame,
