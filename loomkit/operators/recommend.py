@@ -20,7 +20,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomkit.session import broadcast_if_small, row_count_at_most
+from loomkit.session import broadcast_if_small, ensure_checkpoint_dir, row_count_at_most
 
 # Candidate items per block when pairing users with every candidate; a block
 # is one array value, so this bounds the size of a single row.
@@ -124,17 +124,37 @@ def _candidates(ui: DataFrame) -> DataFrame:
     return ui.join(multi, "user_id", "left_semi").select("item_id").distinct()
 
 
-def _restrict(df: DataFrame, users: DataFrame | None) -> DataFrame:
+# A requested batch of users up to this size becomes an IN-set filter.
+INLINE_USERS = 100_000
+
+
+def _restrict(df: DataFrame, users: DataFrame | list | None) -> DataFrame:
     if users is None:
         return df
+    if isinstance(users, list):
+        return df.filter(F.col("user_id").isin(users))
+    return df.join(users.select("user_id"), "user_id", "left_semi")
+
+
+def _prepare(ui: DataFrame, users: DataFrame | None):
+    """Materialize the per-(user, item) table once in the checkpoint folder
+    (every scoring step reads it) and turn a bounded user batch into a
+    literal list; a larger batch is materialized as a distinct table."""
+    ensure_checkpoint_dir(ui.sparkSession)
+    ui = ui.checkpoint()
+    if users is None:
+        return ui, None
     wanted = users.select("user_id").distinct()
-    return df.join(broadcast_if_small(wanted), "user_id", "left_semi")
+    if row_count_at_most(wanted, INLINE_USERS):
+        return ui, [r.user_id for r in wanted.collect()]
+    return ui, wanted.checkpoint()
 
 
 def unrated_candidates(ratings: DataFrame, users: DataFrame | None = None,
                        candidates: DataFrame | None = None) -> DataFrame:
     """Every (user, candidate item) pair where the user never rated the item."""
-    return _unrated(user_item_counts(ratings), users, candidates)
+    ui, users = _prepare(user_item_counts(ratings), users)
+    return _unrated(ui, users, candidates)
 
 
 def _unrated(ui: DataFrame, users: DataFrame | None = None,
@@ -171,7 +191,8 @@ def _grid(ui: DataFrame, users: DataFrame | None = None,
 def nonzero_scores(ratings: DataFrame, cooc: DataFrame | None = None,
                    users: DataFrame | None = None) -> DataFrame:
     """Scores of unrated items that co-occur with something the user rated."""
-    return _scores(user_item_counts(ratings), cooc, users, include_zero=False)
+    ui, users = _prepare(user_item_counts(ratings), users)
+    return _scores(ui, cooc, users, include_zero=False)
 
 
 def _products(ui: DataFrame, cooc: DataFrame | None, users: DataFrame | None) -> DataFrame:
@@ -190,6 +211,7 @@ def _products(ui: DataFrame, cooc: DataFrame | None, users: DataFrame | None) ->
     both forms agree because ``i`` never equals a rated ``j``.
     """
     vec = _restrict(ui.select("user_id", "item_id", "r"), users)
+    n_parts = _fanout_partitions(ui)
     if cooc is None and users is not None:
         mv = ui.select(F.col("user_id").alias("v"), F.col("item_id").alias("j"),
                        F.col("m").alias("mvj"))
@@ -198,19 +220,27 @@ def _products(ui: DataFrame, cooc: DataFrame | None, users: DataFrame | None) ->
         mi = ui.select(F.col("user_id").alias("v"), "item_id", F.col("m").alias("mvi"))
         # An unrated item reached through a neighbour v shares v's basket
         # with a rated item, so it is always a candidate.
-        return w.join(mi, "v").select("user_id", "item_id",
+        prod = w.join(mi, "v").select("user_id", "item_id",
                                       (F.col("w") * F.col("mvi")).alias("p"))
+        return _by_user(prod.groupBy("user_id", "item_id").agg(F.sum("p").alias("p")), n_parts)
     if cooc is None:
-        cooc = _cooccurrence(ui)
+        ensure_checkpoint_dir(ui.sparkSession)
+        cooc = _cooccurrence(ui).checkpoint()
     c = cooc.select(F.col("other_id").alias("j"), "item_id", "cnt")
     v = vec.select("user_id", F.col("item_id").alias("j"), "r")
     if row_count_at_most(c, BROADCAST_MATRIX_CELLS):
         # An explicit count: the ratings are small but each row fans out to
         # a whole matrix row, so size-based coalescing would starve the join.
-        joined = v.repartition(_fanout_partitions(ui), "user_id").join(F.broadcast(c), "j")
-    else:
-        joined = v.join(c, "j")
-    return joined.select("user_id", "item_id", (F.col("r") * F.col("cnt")).alias("p"))
+        # The join keeps the ratings' partitioning by user.
+        joined = v.repartition(n_parts, "user_id").join(F.broadcast(c), "j")
+        return joined.select("user_id", "item_id", (F.col("r") * F.col("cnt")).alias("p"))
+    prod = (v.join(c, "j").groupBy("user_id", "item_id")
+            .agg(F.sum(F.col("r") * F.col("cnt")).alias("p")))
+    return _by_user(prod, n_parts)
+
+
+def _by_user(df: DataFrame, n_parts: int) -> DataFrame:
+    return df.repartition(n_parts, "user_id")
 
 
 def _fanout_partitions(df: DataFrame) -> int:
@@ -226,7 +256,9 @@ def _scores(ui: DataFrame, cooc: DataFrame | None, users: DataFrame | None,
     ``include_zero``, a zero row for every candidate of every user."""
     prod = _products(ui, cooc, users).select(
         "user_id", "item_id", "p", F.lit(1).alias("_hit"), F.lit(0).alias("_rated"))
-    rated = _restrict(ui, users).select(
+    # All parts share one hash partitioning by user, so the sums below and
+    # any per-user ranking after them run without another shuffle.
+    rated = _by_user(_restrict(ui, users), _fanout_partitions(ui)).select(
         "user_id", "item_id", F.lit(0.0).alias("p"), F.lit(0).alias("_hit"),
         F.lit(1).alias("_rated"))
     parts = prod.unionByName(rated)
@@ -256,6 +288,7 @@ def recommend_from_counts(ui: DataFrame, users: DataFrame | None = None,
                           cooc: DataFrame | None = None) -> DataFrame:
     """As ``recommend``, from per-(user, item) state ``user_id, item_id, m, r``
     (row count and largest rating), e.g. maintained by a stream."""
+    ui, users = _prepare(ui, users)
     return _scores(ui, cooc, users, include_zero)
 
 
