@@ -166,3 +166,27 @@ def test_mllib_kmeans_assigns_nearest_centre(spark):
         d = [sum((a - b) ** 2 for a, b in zip(r.vector, c)) for c in set(centers)]
         assert sum((a - b) ** 2 for a, b in zip(r.vector, r.center)) <= min(d) * (1 + 1e-9)
     assert model.summary.trainingCost == pytest.approx(4.0)
+
+
+def test_clustering_job_writes_outputs(spark):
+    from loomkit.session import scratch_path
+    # made-up posts: two vocabularies, so two clusters are easy to find
+    posts = [(i, " ".join(["alpha beta gamma delta"] * 3) if i % 2 else
+              " ".join(["omega psi chi phi"] * 3)) for i in range(40)]
+    tweets = spark.createDataFrame(posts, "row_id long, text string")
+    stops = spark.createDataFrame([("cluster", 1, "the")],
+                                  "list_name string, line_no int, line string")
+    out = scratch_path(spark, "clustering")
+    sil = cluster_jobs.run_tweet_clustering(tweets, stops, out, seed=3, k=2, max_iter=10)
+    assert -1.0 <= sil <= 1.0
+    assert spark.read.parquet(f"{out}/assignments").count() == 40
+    assert spark.read.parquet(f"{out}/centers").count() <= 2
+    with pytest.raises(FileExistsError):
+        cluster_jobs.run_tweet_clustering(tweets, stops, out, seed=3, k=2)
+
+
+def test_kmeans_center_table(spark):
+    pts = _points(spark, [(0, 0), (0, 2), (10, 0), (10, 2)])
+    model = E.fit_kmeans(pts, seed=1, k=2)
+    table = sorted(tuple(r.center) for r in E.kmeans_center_table(spark, model).collect())
+    assert table == [(0.0, 1.0), (10.0, 1.0)]

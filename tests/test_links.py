@@ -73,3 +73,22 @@ def test_links_to_fetch(spark):
         "file_name string, url string, fetched_at timestamp, size_bytes long, md5 string")
     got = sorted(r.href for r in L.links_to_fetch(snaps, fetched).collect())
     assert got == ["http://x.org/b/r.csv.gz", "https://x.org/a/l.csv.gz"]
+
+
+def test_fetch_records_let_a_restart_skip_done_links(spark):
+    from loomkit.plans.link_jobs import run_fetch_links
+    from loomkit.session import scratch_path
+    todo = L.link_manifest(spark.createDataFrame([("http://h/a.csv.gz",), ("http://h/b.csv.gz",)],
+                                                 "href string"))
+    records = scratch_path(spark, "fetch-records")
+
+    def flaky_fetch(url, name):
+        # made-up download: only link a succeeds on the first attempt
+        return (10, "0" * 32) if url.endswith("a.csv.gz") else None
+
+    got = run_fetch_links(todo, flaky_fetch, records)
+    assert sorted((r.url, r.size_bytes) for r in got.collect()) == \
+        [("http://h/a.csv.gz", 10), ("http://h/b.csv.gz", None)]
+    pages = _pages(spark, [(1, '<a href="http://h/a.csv.gz"><a href="http://h/b.csv.gz">')])
+    left = [r.href for r in L.links_to_fetch(pages, spark.read.parquet(records)).collect()]
+    assert left == ["http://h/b.csv.gz"]

@@ -181,3 +181,13 @@ def test_approx_top_common_words_guarantees(spark, small_dir):
         t20 = ordered[19]
         must = {w for w, c in exact_cnt.items() if c > t20 + 2 * e}
         assert must <= {r.word for r in got}
+
+
+def test_command_line_job(spark, small_dir):
+    from loomkit.__main__ import main
+    out = scratch_path(spark, "cli-top")
+    main(["top-common-words", "--lines", os.path.join(small_dir, "corpus_lines.parquet"),
+          "--stop-lists", os.path.join(small_dir, "stop_lists.parquet"), "--out", out])
+    lines = spark.read.text(out).collect()
+    want = text_jobs.top_common_words(spark, small_dir).collect()
+    assert [r.value for r in lines] == [f"{r.cnt}\t{r.word}" for r in want]
