@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from loomkit.operators import sketches, words as W
 from loomkit.operators.dedup import first_per_key
-from loomkit.session import scratch_path
+from loomkit.operators.tokens import INLINE_STOP_WORDS
+from loomkit.session import row_count_at_most, scratch_path
 from loomkit.sources.counts import (parse_count_lines, read_word_counts,
                                     write_word_counts)
 from loomkit.sources.files import require_absent
@@ -357,3 +358,47 @@ SELECT line_id, corpus, file_name, line_no, text FROM (
   SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY line_id) AS rn
   FROM corpus_lines) WHERE rn = 1
 """
+
+
+def corpus_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per corpus file: rows, times it was loaded (rows numbered 1), words
+    and words left after the stop list; shows which volumes dominate a
+    corpus and which were loaded twice."""
+    lines = _lines(spark, folder).select("corpus", "file_name", "line_no",
+                                         W.words("text").alias("w"))
+    stops = _wordcount_stops(spark, folder)
+    if row_count_at_most(stops, INLINE_STOP_WORDS):
+        stop_list = [r.word for r in stops.collect()]
+        kept = F.size(F.filter("w", lambda x: ~x.isin(stop_list))) if stop_list else F.size("w")
+        per_line = lines.select("corpus", "file_name", "line_no",
+                                F.size("w").alias("n"), kept.alias("k"))
+    else:
+        words = lines.select("corpus", "file_name", "line_no",
+                             F.monotonically_increasing_id().alias("_line"), "w")
+        kept_rows = W.drop_stopwords(words.select("_line", F.explode("w").alias("word")), stops)
+        kept_n = kept_rows.groupBy("_line").agg(F.count(F.lit(1)).alias("k"))
+        per_line = (words.join(kept_n, "_line", "left")
+                    .select("corpus", "file_name", "line_no", F.size("w").alias("n"),
+                            F.coalesce("k", F.lit(0)).alias("k")))
+    return per_line.groupBy("corpus", "file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("line_no") == 1, 1)).alias("loads"),
+        F.sum("n").cast("bigint").alias("words"),
+        F.sum("k").cast("bigint").alias("kept_words"))
+
+
+CORPUS_FILE_REPORT_SQL = r"""
+WITH stops AS (
+  SELECT DISTINCT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word
+  FROM stop_lists WHERE list_name = 'wordcount'),
+per_line AS (
+  SELECT line_id, corpus, file_name, line_no, regexp_extract_all(text, '[^ \t\n\r\f]+') AS w
+  FROM corpus_lines),
+toks AS (SELECT line_id, unnest(w) AS word FROM per_line),
+kept AS (SELECT line_id, count(*) AS k FROM toks
+         WHERE word NOT IN (SELECT word FROM stops) GROUP BY line_id)
+SELECT corpus, file_name, count(*) AS lines,
+       count(*) FILTER (WHERE line_no = 1) AS loads,
+       sum(len(w))::BIGINT AS words, coalesce(sum(k), 0)::BIGINT AS kept_words
+FROM per_line LEFT JOIN kept USING (line_id) GROUP BY corpus, file_name
+"""
