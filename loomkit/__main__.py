@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.plans import link_jobs, recommend_jobs, text_jobs
+from loomkit.sources.ratings import read_rating_lines
 
 
 def _session() -> SparkSession:
@@ -27,13 +28,7 @@ def _session() -> SparkSession:
 
 
 def _raw_lines(spark: SparkSession, path: str, text: bool) -> DataFrame:
-    """Raw lines as ``file_name, line_no, line``; text files carry no line
-    numbers, so those are null."""
-    if not text:
-        return spark.read.parquet(path)
-    return spark.read.text(path).select(F.input_file_name().alias("file_name"),
-                                        F.lit(None).cast("long").alias("line_no"),
-                                        F.col("value").alias("line"))
+    return read_rating_lines(spark, path, text)
 
 
 def _corpus(spark: SparkSession, args, name: str | None, path: str | None) -> DataFrame:

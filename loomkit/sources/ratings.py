@@ -95,3 +95,23 @@ def require_all_valid(lines: DataFrame) -> None:
         raise MalformedRatingLine(
             f"malformed rating line {r['file_name']}:{r['line_no']} "
             f"({r['reason']}): {r['line']!r}")
+
+
+def read_rating_lines(spark, path: str, text: bool = False) -> DataFrame:
+    """Raw rating lines as ``file_name, line_no, line``.
+
+    ``text=True`` reads headerless text files (one rating per line; the
+    text reader keeps no line numbers, so ``line_no`` is null); otherwise
+    ``path`` is a Parquet table with those columns."""
+    if not text:
+        return spark.read.parquet(path).select("file_name", "line_no", "line")
+    return spark.read.text(path).select(F.input_file_name().alias("file_name"),
+                                        F.lit(None).cast("long").alias("line_no"),
+                                        F.col("value").alias("line"))
+
+
+def read_ratings(spark, path: str, text: bool = True) -> DataFrame:
+    """Typed ``user_id, item_id, rating`` of the well-formed lines of rating
+    files; malformed lines are left out (see ``quarantine_rating_lines``)."""
+    return parse_rating_lines(read_rating_lines(spark, path, text)).select(
+        "user_id", "item_id", "rating")

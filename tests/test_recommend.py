@@ -155,3 +155,13 @@ def test_matrix_lines(spark):
     cooc = R.item_cooccurrence(_ratings(spark, F2))
     lines = sorted(r.value for r in R.cooccurrence_lines(R.cooccurrence_rows(cooc)).collect())
     assert lines[0] == "101\t102,2/103,1"
+
+
+def test_read_rating_text_files(spark):
+    from loomkit.sources.ratings import read_ratings
+    path = scratch_path(spark, "rating-text")
+    # made-up rating file with a header and a short line
+    spark.createDataFrame([("user,item,rating",), ("7,1,4.5",), ("8,2",), ("8,3,2",)],
+                          "value string").coalesce(1).write.text(path)
+    got = sorted(tuple(r) for r in read_ratings(spark, path).collect())
+    assert got == [("7", 1, 4.5), ("8", 3, 2.0)]
