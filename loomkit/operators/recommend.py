@@ -180,10 +180,11 @@ def _grid(ui: DataFrame, users: DataFrame | None = None,
     blocks = (cands.groupBy(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)).alias("_blk"))
               .agg(F.collect_list("item_id").alias("_items")))
     block_ids = F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))
-    # Each user row expands to every candidate, so spread users over an
-    # explicit number of partitions rather than one sized for the input.
-    users_per_block = (rated.repartition(_fanout_partitions(ui), "user_id")
-                       .select("user_id", "_rated", F.explode(block_ids).alias("_blk")))
+    # Each (user, block) row expands to a whole block of candidates, so
+    # spread those rows over an explicit number of partitions rather than
+    # one sized for the (small) input.
+    users_per_block = (rated.select("user_id", "_rated", F.explode(block_ids).alias("_blk"))
+                       .repartition(_fanout_partitions(ui), "user_id", "_blk"))
     return users_per_block.join(broadcast_if_small(blocks, 64), "_blk") \
         .select("user_id", "_rated", "_items")
 
@@ -222,7 +223,7 @@ def _products(ui: DataFrame, cooc: DataFrame | None, users: DataFrame | None) ->
         # with a rated item, so it is always a candidate.
         prod = w.join(mi, "v").select("user_id", "item_id",
                                       (F.col("w") * F.col("mvi")).alias("p"))
-        return _by_user(prod.groupBy("user_id", "item_id").agg(F.sum("p").alias("p")), n_parts)
+        return prod
     if cooc is None:
         ensure_checkpoint_dir(ui.sparkSession)
         cooc = _cooccurrence(ui).checkpoint()
@@ -231,16 +232,12 @@ def _products(ui: DataFrame, cooc: DataFrame | None, users: DataFrame | None) ->
     if row_count_at_most(c, BROADCAST_MATRIX_CELLS):
         # An explicit count: the ratings are small but each row fans out to
         # a whole matrix row, so size-based coalescing would starve the join.
-        # The join keeps the ratings' partitioning by user.
-        joined = v.repartition(n_parts, "user_id").join(F.broadcast(c), "j")
-        return joined.select("user_id", "item_id", (F.col("r") * F.col("cnt")).alias("p"))
-    prod = (v.join(c, "j").groupBy("user_id", "item_id")
-            .agg(F.sum(F.col("r") * F.col("cnt")).alias("p")))
-    return _by_user(prod, n_parts)
-
-
-def _by_user(df: DataFrame, n_parts: int) -> DataFrame:
-    return df.repartition(n_parts, "user_id")
+        # Hashing on (user, rated item) spreads a user with a huge basket
+        # over all tasks instead of one.
+        joined = v.repartition(n_parts, "user_id", "j").join(F.broadcast(c), "j")
+    else:
+        joined = v.join(c, "j")
+    return joined.select("user_id", "item_id", (F.col("r") * F.col("cnt")).alias("p"))
 
 
 def _fanout_partitions(df: DataFrame) -> int:
@@ -256,9 +253,7 @@ def _scores(ui: DataFrame, cooc: DataFrame | None, users: DataFrame | None,
     ``include_zero``, a zero row for every candidate of every user."""
     prod = _products(ui, cooc, users).select(
         "user_id", "item_id", "p", F.lit(1).alias("_hit"), F.lit(0).alias("_rated"))
-    # All parts share one hash partitioning by user, so the sums below and
-    # any per-user ranking after them run without another shuffle.
-    rated = _by_user(_restrict(ui, users), _fanout_partitions(ui)).select(
+    rated = _restrict(ui, users).select(
         "user_id", "item_id", F.lit(0.0).alias("p"), F.lit(0).alias("_hit"),
         F.lit(1).alias("_rated"))
     parts = prod.unionByName(rated)
