@@ -181,10 +181,11 @@ def _grid(ui: DataFrame, users: DataFrame | None = None,
               .agg(F.collect_list("item_id").alias("_items")))
     block_ids = F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))
     # Each (user, block) row expands to a whole block of candidates, so
-    # spread those rows over an explicit number of partitions rather than
-    # one sized for the (small) input.
+    # spread users over an explicit number of partitions rather than one
+    # sized for the (small) input; a user's rows are bounded by the
+    # candidate count.
     users_per_block = (rated.select("user_id", "_rated", F.explode(block_ids).alias("_blk"))
-                       .repartition(_fanout_partitions(ui), "user_id", "_blk"))
+                       .repartition(_fanout_partitions(ui), "user_id"))
     return users_per_block.join(broadcast_if_small(blocks, 64), "_blk") \
         .select("user_id", "_rated", "_items")
 
@@ -197,22 +198,35 @@ def nonzero_scores(ratings: DataFrame, cooc: DataFrame | None = None,
 
 
 def _products(ui: DataFrame, cooc: DataFrame | None, users: DataFrame | None) -> DataFrame:
-    """Partial products ``user_id, item_id, p`` whose sum per (user, item)
-    is the score (rated items included; they are removed later).
+    """Per-(user, item) sums ``user_id, item_id, p`` of the partial products
+    (rated items included; they are removed later), hash-partitioned by
+    user so that later per-user steps need no further shuffle.
 
     With a matrix (given, or built for all users) this is a sparse
     matrix-vector product: each user's ratings meet the matrix rows of the
-    rated items. A matrix of checked size is broadcast and the ratings stay
-    partitioned by user, so the per-(user, item) sums need no further
-    shuffle; a larger matrix is joined by a shuffle on the rated item, with
-    hot items split by adaptive skew handling. For a batch of ``users``
-    without a precomputed matrix the product is reassociated through
-    user-user weights ``w(u,v) = sum_j r(u,j) m(v,j)``, so only the part of
-    the matrix the batch needs is ever touched; for an unrated item ``i``
-    both forms agree because ``i`` never equals a rated ``j``.
+    rated items. A matrix of checked size is broadcast; ratings are
+    partitioned by user over an explicit number of partitions (each rating
+    fans out to a whole matrix row, so size-based coalescing would starve
+    the join) and summed in place. Hot users, those holding more than one
+    partition's share of the ratings, are split: their ratings are spread
+    by (user, rated item) and their sums shuffled by (user, item), so no
+    task carries a hot user's whole fan-out. A larger matrix is joined by a
+    shuffle on the rated item, with hot items split by adaptive skew
+    handling.
+
+    For a batch of ``users`` without a precomputed matrix the product is
+    reassociated through user-user weights ``w(u,v) = sum_j r(u,j) m(v,j)``,
+    so only the part of the matrix the batch needs is ever touched; for an
+    unrated item ``i`` both forms agree because ``i`` never equals a rated
+    ``j``.
     """
     vec = _restrict(ui.select("user_id", "item_id", "r"), users)
     n_parts = _fanout_partitions(ui)
+
+    def summed(df: DataFrame) -> DataFrame:
+        return (df.groupBy("user_id", "item_id").agg(F.sum("p").alias("p"))
+                .repartition(n_parts, "user_id"))
+
     if cooc is None and users is not None:
         mv = ui.select(F.col("user_id").alias("v"), F.col("item_id").alias("j"),
                        F.col("m").alias("mvj"))
@@ -221,23 +235,35 @@ def _products(ui: DataFrame, cooc: DataFrame | None, users: DataFrame | None) ->
         mi = ui.select(F.col("user_id").alias("v"), "item_id", F.col("m").alias("mvi"))
         # An unrated item reached through a neighbour v shares v's basket
         # with a rated item, so it is always a candidate.
-        prod = w.join(mi, "v").select("user_id", "item_id",
-                                      (F.col("w") * F.col("mvi")).alias("p"))
-        return prod
+        return summed(w.join(mi, "v").select("user_id", "item_id",
+                                             (F.col("w") * F.col("mvi")).alias("p")))
     if cooc is None:
         ensure_checkpoint_dir(ui.sparkSession)
         cooc = _cooccurrence(ui).checkpoint()
     c = cooc.select(F.col("other_id").alias("j"), "item_id", "cnt")
     v = vec.select("user_id", F.col("item_id").alias("j"), "r")
-    if row_count_at_most(c, BROADCAST_MATRIX_CELLS):
-        # An explicit count: the ratings are small but each row fans out to
-        # a whole matrix row, so size-based coalescing would starve the join.
-        # Hashing on (user, rated item) spreads a user with a huge basket
-        # over all tasks instead of one.
-        joined = v.repartition(n_parts, "user_id", "j").join(F.broadcast(c), "j")
-    else:
-        joined = v.join(c, "j")
-    return joined.select("user_id", "item_id", (F.col("r") * F.col("cnt")).alias("p"))
+    product = (F.col("r") * F.col("cnt")).alias("p")
+    if not row_count_at_most(c, BROADCAST_MATRIX_CELLS):
+        return summed(v.join(c, "j").select("user_id", "item_id", product))
+    hot = _hot_users(v, n_parts)
+    is_hot = F.col("user_id").isin(hot) if hot else F.lit(False)
+    normal = (v.filter(~is_hot).repartition(n_parts, "user_id")
+              .join(F.broadcast(c), "j").select("user_id", "item_id", product)
+              .groupBy("user_id", "item_id").agg(F.sum("p").alias("p")))
+    if not hot:
+        return normal
+    spread = (v.filter(is_hot).repartition(n_parts, "user_id", "j")
+              .join(F.broadcast(c), "j").select("user_id", "item_id", product))
+    return normal.unionByName(summed(spread))
+
+
+def _hot_users(v: DataFrame, n_parts: int) -> list:
+    """Users with more rating rows than one partition's share. Fewer than
+    ``n_parts`` users can exceed it, so the list is small by construction."""
+    per_user = v.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    total = per_user.agg(F.sum("n")).first()[0] or 0
+    share = max(1, total // n_parts)
+    return [r.user_id for r in per_user.filter(F.col("n") > share).select("user_id").collect()]
 
 
 def _fanout_partitions(df: DataFrame) -> int:
@@ -253,7 +279,10 @@ def _scores(ui: DataFrame, cooc: DataFrame | None, users: DataFrame | None,
     ``include_zero``, a zero row for every candidate of every user."""
     prod = _products(ui, cooc, users).select(
         "user_id", "item_id", "p", F.lit(1).alias("_hit"), F.lit(0).alias("_rated"))
-    rated = _restrict(ui, users).select(
+    # Every part is hash-partitioned by user with the same count, so the
+    # sums below and any per-user ranking after them need no shuffle.
+    n_parts = _fanout_partitions(ui)
+    rated = _restrict(ui, users).repartition(n_parts, "user_id").select(
         "user_id", "item_id", F.lit(0.0).alias("p"), F.lit(0).alias("_hit"),
         F.lit(1).alias("_rated"))
     parts = prod.unionByName(rated)

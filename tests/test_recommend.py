@@ -165,3 +165,36 @@ def test_read_rating_text_files(spark):
                           "value string").coalesce(1).write.text(path)
     got = sorted(tuple(r) for r in read_ratings(spark, path).collect())
     assert got == [("7", 1, 4.5), ("8", 3, 2.0)]
+
+
+def test_hot_user_is_split_and_scores_agree(spark):
+    # made-up ratings: user "hot" rates every item, the others rate a few
+    rows = [("hot", i, 1.0 + i % 3) for i in range(1, 31)]
+    rows += [(f"u{k}", i, 2.0) for k in range(6) for i in (k + 1, k + 2)]
+    r = _ratings(spark, rows)
+    v = R.user_item_counts(r).select("user_id", F.col("item_id").alias("j"), "r")
+    assert R._hot_users(v, 4) == ["hot"]
+    got = {(x.user_id, x.item_id): x.score for x in R.recommend(r).collect()}
+    # brute force from the definition
+    m, rating = {}, {}
+    for u, i, s in rows:
+        m[(u, i)] = m.get((u, i), 0) + 1
+        rating[(u, i)] = max(rating.get((u, i), s), s)
+    users = {u for u, _ in m}
+    items = {i for _, i in m}
+    cooc = {}
+    for u in users:
+        mine = [i for (w, i) in m if w == u]
+        for i in mine:
+            for j in mine:
+                if i != j:
+                    cooc[(i, j)] = cooc.get((i, j), 0) + m[(u, i)] * m[(u, j)]
+    cands = {i for i, _ in cooc}
+    want = {}
+    for u in users:
+        for i in cands:
+            if (u, i) in m:
+                continue
+            want[(u, i)] = sum(rating[(u, j)] * cooc.get((i, j), 0)
+                               for j in items if (u, j) in m)
+    assert got == want
