@@ -190,3 +190,52 @@ def test_kmeans_center_table(spark):
     model = E.fit_kmeans(pts, seed=1, k=2)
     table = sorted(tuple(r.center) for r in E.kmeans_center_table(spark, model).collect())
     assert table == [(0.0, 1.0), (10.0, 1.0)]
+
+
+def _usable_numpy(small_dir):
+    import pyarrow.parquet as pq
+    t = pq.read_table(f"{small_dir}/embeddings.parquet").to_pylist()
+    rows = [(r["vec_id"], r["embedding"]) for r in t
+            if r["label"] is not None and r["embedding"] is not None
+            and len(r["embedding"]) == 64
+            and all(x is not None and np.isfinite(x) for x in r["embedding"])]
+    ids = np.array([r[0] for r in rows])
+    x = np.array([r[1] for r in rows], dtype=np.float32).astype(np.float64)
+    return ids, x
+
+
+def test_fixed_rounds_queries_match_numpy_on_tables(spark, small_dir):
+    ids, x = _usable_numpy(small_dir)
+    a, d, c = _brute_fixed_rounds(ids, x, 10, 20)
+    got = {r.vec_id: (r.cluster, r.distance)
+           for r in cluster_jobs.kmeans_fixed_rounds(spark, small_dir).collect()}
+    assert len(got) == len(ids)
+    for i, vid in enumerate(ids):
+        assert got[int(vid)][0] == a[i]
+        assert got[int(vid)][1] == pytest.approx(d[i], rel=1e-9, abs=1e-9)
+    centers = {r.cluster: (np.array(r.center), r.size)
+               for r in cluster_jobs.fixed_rounds_centers(spark, small_dir).collect()}
+    for k, (center, size) in centers.items():
+        assert size == int((a == k).sum())
+        assert np.allclose(center, c[k], rtol=1e-9, atol=1e-12)
+    sil = cluster_jobs.fixed_rounds_silhouette(spark, small_dir).first()[0]
+    assert sil == pytest.approx(_brute_silhouette(x, a), abs=1e-9)
+
+
+def test_word_vectors_cover_exactly_the_vocabulary(spark, small_dir):
+    from loomkit.plans import tweet_jobs
+    vecs = cluster_jobs.fit_word_vectors(spark, small_dir).collect()
+    vocab = {r.token for r in tweet_jobs.word_vector_vocabulary(spark, small_dir).collect()}
+    assert {r.token for r in vecs} == vocab
+    assert all(len(r.vector) == 100 and all(np.isfinite(r.vector)) for r in vecs)
+
+
+def test_kmeans_embeddings_assigns_nearest_returned_centre(spark, small_dir):
+    rows = cluster_jobs.kmeans_embeddings(spark, small_dir, seed=5).collect()
+    ids, x = _usable_numpy(small_dir)
+    by_id = dict(zip(ids.tolist(), x))
+    centres = {r.cluster: np.array(r.center) for r in rows}
+    assert 1 <= len(centres) <= 10 and all(0 <= k <= 9 for k in centres)
+    for r in rows:
+        d = {k: ((by_id[r.vec_id] - c) ** 2).sum() for k, c in centres.items()}
+        assert d[r.cluster] <= min(d.values()) * (1 + 1e-9) + 1e-12
