@@ -92,3 +92,18 @@ def test_fetch_records_let_a_restart_skip_done_links(spark):
     pages = _pages(spark, [(1, '<a href="http://h/a.csv.gz"><a href="http://h/b.csv.gz">')])
     left = [r.href for r in L.links_to_fetch(pages, spark.read.parquet(records)).collect()]
     assert left == ["http://h/b.csv.gz"]
+
+
+def test_read_csv_text_by_position(spark):
+    from loomkit.session import scratch_path
+    from loomkit.sources.tweets_csv import read_csv_text
+    path = scratch_path(spark, "posts-raw")
+    # made-up headerless post records, one short and one with doubled quotes
+    lines = ['"0","1","d","q","u1","The CAT  sat "', '"0","2","d","q","u2","cats, dogs"',
+             '"0","3","d","q","u3",""', '"0","4","d","q","u4","say ""hi"" now"', '"0","5"']
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(path)
+    got = [r.text for r in read_csv_text(spark, path).collect()]
+    assert got[:3] == ["The CAT  sat ", "cats, dogs", None]
+    assert got[3] in ('"say ""hi"" now"', 'say ""hi"" now') and got[4] is None
+    quoted = [r.text for r in read_csv_text(spark, path, escape='"').collect()]
+    assert quoted[3] == 'say "hi" now'
