@@ -268,3 +268,24 @@ COOCCURRENCE_ROWS_SQL = "WITH" + _MATRIX_CTE + """
 SELECT item_id, map_from_entries(list({'k': other_id, 'v': cnt} ORDER BY other_id)) AS neighbors
 FROM c GROUP BY item_id
 """
+
+
+def rating_user_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user with valid lines: lines, distinct items, smallest and largest
+    rating, and the number of files the lines came from; heavy or bursty
+    accounts stand out before they dominate the co-occurrence matrix."""
+    ratings = _ratings(spark, folder)
+    return ratings.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.countDistinct("item_id").alias("items"),
+        F.min("rating").alias("min_rating"),
+        F.max("rating").alias("max_rating"),
+        F.countDistinct("file_name").alias("files"))
+
+
+RATING_USER_ACTIVITY_SQL = "WITH" + _VALID_CTE + """
+SELECT user_id, count(*) AS lines, count(DISTINCT item_id) AS items,
+       min(rating) AS min_rating, max(rating) AS max_rating,
+       count(DISTINCT file_name) AS files
+FROM valid GROUP BY user_id
+"""

@@ -39,6 +39,7 @@ CASES = {
     "rating_file_report": (R.rating_file_report, R.RATING_FILE_REPORT_SQL),
     "dedupe_rating_deliveries": (R.dedupe_rating_deliveries, R.DEDUPE_RATING_DELIVERIES_SQL),
     "user_baskets": (R.user_baskets, R.USER_BASKETS_SQL),
+    "rating_user_activity": (R.rating_user_activity, R.RATING_USER_ACTIVITY_SQL),
     "item_pairs": (R.item_pairs, R.ITEM_PAIRS_SQL),
     "item_cooccurrence": (R.item_cooccurrence, R.ITEM_COOCCURRENCE_SQL),
     "cooccurrence_rows": (R.cooccurrence_rows, R.COOCCURRENCE_ROWS_SQL),
