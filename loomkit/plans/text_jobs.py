@@ -402,3 +402,30 @@ SELECT corpus, file_name, count(*) AS lines,
        sum(len(w))::BIGINT AS words, coalesce(sum(k), 0)::BIGINT AS kept_words
 FROM per_line LEFT JOIN kept USING (line_id) GROUP BY corpus, file_name
 """
+
+
+TOP_PER_FILE = 10
+
+
+def top_words_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent non-stop words of each corpus file (count
+    descending, then word); boilerplate volumes show the same words."""
+    counts = W.counted_words(_lines(spark, folder).select("corpus", "file_name", "text"),
+                             _wordcount_stops(spark, folder), by=["corpus", "file_name"])
+    top = W.top_k_per_group(counts, ["corpus", "file_name"], TOP_PER_FILE)
+    return top.select("corpus", "file_name", F.col("rank").cast("int"), "word", "cnt")
+
+
+TOP_WORDS_PER_FILE_SQL = r"""
+WITH stops AS (
+  SELECT DISTINCT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word
+  FROM stop_lists WHERE list_name = 'wordcount'),
+toks AS (SELECT corpus, file_name, unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word
+         FROM corpus_lines),
+counts AS (SELECT corpus, file_name, word, count(*) AS cnt FROM toks
+           WHERE word NOT IN (SELECT word FROM stops) GROUP BY 1, 2, 3)
+SELECT corpus, file_name, rank, word, cnt FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY corpus, file_name
+                                    ORDER BY cnt DESC, word) AS INTEGER) AS rank
+  FROM counts) WHERE rank <= 10
+"""

@@ -34,6 +34,7 @@ CASES = {
                                   T.WORD_COUNT_FILE_ROUNDTRIP_SQL),
     "dedupe_corpus_files": (T.dedupe_corpus_files, T.DEDUPE_CORPUS_FILES_SQL),
     "corpus_file_report": (T.corpus_file_report, T.CORPUS_FILE_REPORT_SQL),
+    "top_words_per_file": (T.top_words_per_file, T.TOP_WORDS_PER_FILE_SQL),
     "parse_rating_lines": (R.parse_rating_lines, R.PARSE_RATING_LINES_SQL),
     "rating_line_quarantine": (R.rating_line_quarantine, R.RATING_LINE_QUARANTINE_SQL),
     "rating_file_report": (R.rating_file_report, R.RATING_FILE_REPORT_SQL),
