@@ -27,7 +27,7 @@ BLANK = "\t-\r \x85\xa0  -     　"
 # before them, and longer runs of white space.
 CHUNK = re.compile(f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
 BLANK_RUN = re.compile(r"\s\s")
-MEMO_CHUNKS = 1_000_000
+MEMO_CHUNKS = 400_000
 NONE = np.iinfo(np.int64).max
 
 

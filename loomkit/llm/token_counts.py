@@ -20,7 +20,7 @@ SPACE = "▁"  # how the vocabulary writes a space
 # A word with the spaces before it. No vocabulary string holds a space after
 # another character, so no merge ever reaches across these cuts.
 WORD = re.compile(" +[^ ]*")
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 400_000
 
 
 def whole_tokens(model: bytes) -> frozenset[str]:
