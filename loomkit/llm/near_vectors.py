@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomkit.llm.components import connected_components
+from loomkit.llm.scratch import steps_on_disk
 from loomkit.llm.vectors import is_finite, matrix
 
 TABLES = 3
@@ -85,6 +86,12 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_id
     non-finite components, link with nothing. Equal vectors are compared as
     one and counted as many. No pair below ``cosine`` is linked; a few above
     it may not meet."""
+    with steps_on_disk(vectors.sparkSession):
+        return _linked(vectors, cosine, id_col, vector_col, label_col)
+
+
+def _linked(vectors: DataFrame, cosine: float, id_col: str, vector_col: str,
+            label_col: str) -> DataFrame:
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(label_col).alias("label"),
                           F.col(vector_col).cast("array<double>").alias("vector"))
     usable = is_finite(F.col("vector")) & F.exists("vector", lambda x: x != 0)

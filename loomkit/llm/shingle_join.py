@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomkit.llm.components import connected_components
-from loomkit.session import ensure_checkpoint_dir
+from loomkit.llm.scratch import steps_on_disk
 
 WORDS = 5
 PERCENT = 75  # least intersection, in hundredths of the union
@@ -187,8 +187,12 @@ def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     hundredths of the union. A-Z count as a-z and words end at ASCII white
     space. Null, empty and blank texts have no shingles and link with nothing.
     Repeated rows come back as often as they came."""
-    ensure_checkpoint_dir(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    with steps_on_disk(docs.sparkSession):
+        return _groups(source, percent, words)
+
+
+def _groups(source: DataFrame, percent: int, words: int) -> DataFrame:
     looked = shingle_sets(source, FIRST_LOOK, words).checkpoint()
     sets = (looked.filter("n_shingles > 0").groupBy("set_id")
             .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
@@ -197,7 +201,7 @@ def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     own = owners.filter("set_id = other").groupBy("set_id").agg(F.count("*").alias("own"))
     left = (sets.join(own, "set_id", "left")
             .filter(100 * F.coalesce("own", F.lit(0)) <= (100 - percent) * F.col("n_shingles"))
-            .select("set_id", "doc_id"))
+            .select("set_id", "doc_id").checkpoint())
     # What is left gets all its shingles.
     again = source.join(left.select("doc_id"), "doc_id", "left_semi")
     full = (shingle_sets(again, 1.0, words).join(left, ["set_id", "doc_id"], "left_semi")
@@ -219,10 +223,11 @@ def _blocks(full: DataFrame, percent: int) -> DataFrame:
 
     Of its n shingles a set may miss a quarter (at 75 per cent) in a similar
     one, so among any more than that, here its rarest, one is shared."""
-    each = full.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
+    each = full.select("set_id", F.explode("shingles").alias("shingle"))
     spread = each.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
-    rarest = (each.join(spread, "shingle").groupBy("set_id", "n_shingles")
-              .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared")))
+    rarest = (each.join(spread, "shingle").groupBy("set_id")
+              .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+              .join(full.select("set_id", "n_shingles"), "set_id"))
     # Shingles that no other set has are the rarest, and need no look.
     enough = (F.floor(F.col("n_shingles") * (100 - percent) / 100) + 1
               - (F.col("n_shingles") - F.size("shared"))).cast("int")
