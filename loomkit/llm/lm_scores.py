@@ -17,6 +17,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loomkit.llm.scratch import steps_on_disk
 from loomkit.llm.token_counts import MEMO_WORDS, SPACE, WORD
 from loomkit.llm.workers import kept_in_worker
 
@@ -70,7 +71,6 @@ def score_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id",
     text = F.coalesce(F.col(text_col), F.lit(""))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     batch = F.pmod(F.xxhash64(id_col, text), F.lit(math.ceil(size / BATCH_BYTES) or 1))
-    # Both uses below read one shuffle of the texts.
     dealt = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"),
                         batch.alias("batch"))
 
@@ -107,7 +107,8 @@ def score_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id",
                          pa.array([s / n if n else None for s, n in zip(scores, lengths)], pa.float64())],
                         names=["doc_id", "n_tokens", "log_score", "mean_log_score"])
 
-    counted = dealt.groupBy("batch").applyInArrow(count, COUNTS)
-    totals = counted.groupBy("gram").agg(F.sum("n").alias("n"))
-    needed = counted.select("batch", "gram").join(totals, "gram")
-    return dealt.groupBy("batch").cogroup(needed.groupBy("batch")).applyInArrow(score, SCORES)
+    with steps_on_disk(docs.sparkSession):
+        counted = dealt.groupBy("batch").applyInArrow(count, COUNTS).checkpoint()
+        totals = counted.groupBy("gram").agg(F.sum("n").alias("n"))
+        needed = counted.select("batch", "gram").join(totals, "gram")
+        return dealt.groupBy("batch").cogroup(needed.groupBy("batch")).applyInArrow(score, SCORES)
