@@ -49,12 +49,32 @@ def user_baskets(ratings: DataFrame) -> DataFrame:
                 .alias("items")))
 
 
-def _half_pairs(ui: DataFrame) -> DataFrame:
+# Items of one user that a single task pairs with each other.
+BASKET_PART = 2000
+
+
+def _half_pairs(ui: DataFrame, basket_part: int = BASKET_PART) -> DataFrame:
     """Each unordered pair (i < j) of items sharing a user, weighted by
-    ``m(u,i) * m(u,j)``."""
-    a = ui.select("user_id", F.col("item_id").alias("i"), F.col("m").alias("mi"))
-    b = ui.select("user_id", F.col("item_id").alias("j"), F.col("m").alias("mj"))
-    return (a.join(b, "user_id").filter(F.col("i") < F.col("j"))
+    ``m(u,i) * m(u,j)``.
+
+    Baskets of more than ``basket_part`` items are cut into parts, and every
+    two parts meet under a key of their own, so that the pairs of one user
+    spread over many tasks."""
+    large = (ui.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+             .filter(F.col("n") > basket_part)
+             .select("user_id", F.ceil(F.col("n") / basket_part).cast("int").alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = (ui.join(large, "user_id", "left")
+             .withColumn("part", F.pmod(F.xxhash64("item_id"), parts).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+             .select("user_id", F.least("part", "other").alias("first"),
+                     F.greatest("part", "other").alias("second"), "part", "item_id", "m"))
+    key = ["user_id", "first", "second"]
+    a = dealt.select(*key, F.col("part").alias("pi"), F.col("item_id").alias("i"), F.col("m").alias("mi"))
+    b = dealt.select(*key, F.col("part").alias("pj"), F.col("item_id").alias("j"), F.col("m").alias("mj"))
+    # Items of the same part meet only where that part meets itself.
+    once = (F.col("first") == F.col("second")) | (F.col("pi") != F.col("pj"))
+    return (a.join(b, key).filter((F.col("i") < F.col("j")) & once)
             .select("user_id", "i", "j", (F.col("mi") * F.col("mj")).alias("w")))
 
 

@@ -98,9 +98,12 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], k: int,
     return ranked.filter(F.col(rank_col) <= k)
 
 
-def words_common_to_all(counts: DataFrame, group_col: str = "corpus") -> DataFrame:
-    """Words counted in every group, with their smallest count."""
-    n_groups = counts.select(group_col).distinct().count()
+def words_common_to_all(counts: DataFrame, groups: DataFrame,
+                        group_col: str = "corpus") -> DataFrame:
+    """Words counted in every group, with their smallest count. ``groups``
+    names all groups, those without any counted word included; then no word
+    is common to all."""
+    n_groups = groups.select(group_col).distinct().count()
     return (counts.groupBy("word")
             .agg(F.count(F.lit(1)).alias("n"), F.min("cnt").alias("cnt"))
             .filter(F.col("n") == n_groups)

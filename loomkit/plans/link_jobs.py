@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.operators import links as L
+from loomkit.session import ensure_checkpoint_dir
 from loomkit.sources.files import require_absent
 from loomkit.sources.tables import read_table
 
@@ -69,15 +70,19 @@ DOWNLOAD_RECORD_SCHEMA = ("file_name string, url string, fetched_at timestamp, "
                           "size_bytes bigint, md5 string")
 
 
+FETCH_BATCH = 1000  # links per commit of download records
+FETCH_TASKS = 16
+
+
 def run_fetch_links(to_fetch: DataFrame, fetch: Callable[[str, str], tuple[int, str] | None],
-                    records_dir: str) -> DataFrame:
+                    records_dir: str, batch_links: int = FETCH_BATCH) -> DataFrame:
     """Download links in parallel and append one record per attempt to the
     download-record table at ``records_dir``.
 
-    ``fetch(url, file_name)`` stores one file and returns ``(size, md5)``,
-    or None on failure. Records are appended per task as it finishes, so a
-    restarted run that recomputes ``links_to_fetch`` against the records
-    (successful ones have a size) fetches only what is still missing.
+    ``fetch(url, file_name)`` stores one file and returns ``(size, md5)``; None
+    or an exception makes a failed record. Records are committed after about
+    every ``batch_links`` links, so a run that recomputes ``links_to_fetch``
+    against them after a stop repeats at most one such batch.
     """
 
     def attempt(batches):
@@ -85,14 +90,21 @@ def run_fetch_links(to_fetch: DataFrame, fetch: Callable[[str, str], tuple[int,
             now = pd.Timestamp.now(tz="UTC")
             out = []
             for url, name in zip(pdf["href"], pdf["file_name"]):
-                got = fetch(url, name)
-                size, md5 = got if got else (None, None)
+                try:
+                    size, md5 = fetch(url, name) or (None, None)
+                except Exception:  # the record says that this link failed
+                    size, md5 = None, None
                 out.append((name, url, now, size, md5))
             yield pd.DataFrame(out, columns=["file_name", "url", "fetched_at",
                                              "size_bytes", "md5"])
 
-    records = to_fetch.select("href", "file_name").mapInPandas(attempt, DOWNLOAD_RECORD_SCHEMA)
-    records.write.mode("append").parquet(records_dir)
+    ensure_checkpoint_dir(to_fetch.sparkSession)
+    links = to_fetch.select("href", "file_name").checkpoint()
+    batches = max(1, -(-links.count() // batch_links))
+    for batch in range(batches):
+        (links.filter(F.pmod(F.xxhash64("href"), F.lit(batches)) == batch)
+         .repartition(FETCH_TASKS, "href").mapInPandas(attempt, DOWNLOAD_RECORD_SCHEMA)
+         .write.mode("append").parquet(records_dir))
     return to_fetch.sparkSession.read.parquet(records_dir)
 
 

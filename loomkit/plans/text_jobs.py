@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from loomkit.operators import sketches, words as W
 from loomkit.operators.dedup import first_per_key
-from loomkit.operators.tokens import INLINE_STOP_WORDS
-from loomkit.session import row_count_at_most, scratch_path
+from loomkit.session import scratch_path
 from loomkit.sources.counts import (parse_count_lines, read_word_counts,
                                     write_word_counts)
 from loomkit.sources.files import require_absent
@@ -211,12 +210,13 @@ SELECT corpus, rank, word, cnt FROM (
 
 def words_common_to_all_corpora(spark: SparkSession, folder: str) -> DataFrame:
     """Words found in every corpus with their smallest count."""
-    return W.words_common_to_all(_corpus_counts(spark, folder))
+    return W.words_common_to_all(_corpus_counts(spark, folder),
+                                 read_table(spark, folder, "corpus_lines"))
 
 
 WORDS_COMMON_TO_ALL_CORPORA_SQL = "WITH" + _WORDS_CTE + """
 SELECT word, min(cnt) AS cnt FROM counts GROUP BY word
-HAVING count(*) = (SELECT count(DISTINCT corpus) FROM counts)
+HAVING count(*) = (SELECT count(DISTINCT corpus) FROM corpus_lines)
 """
 
 
@@ -243,7 +243,10 @@ def approx_distinct_words_per_corpus(spark: SparkSession, folder: str) -> DataFr
     lines = _lines(spark, folder).select("corpus", "text")
     rows = lines.select("corpus", F.explode(W.words("text")).alias("word"))
     kept = W.drop_stopwords(rows, _wordcount_stops(spark, folder))
-    return sketches.approx_distinct(kept, ["corpus"], "word", "distinct_words")
+    estimates = sketches.approx_distinct(kept, ["corpus"], "word", "distinct_words")
+    corpora = read_table(spark, folder, "corpus_lines").select("corpus").distinct()
+    return (corpora.join(estimates, "corpus", "left")
+            .withColumn("distinct_words", F.coalesce("distinct_words", F.lit(0.0))))
 
 
 def approx_top_common_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,20 +369,9 @@ def corpus_file_report(spark: SparkSession, folder: str) -> DataFrame:
     corpus and which were loaded twice."""
     lines = _lines(spark, folder).select("corpus", "file_name", "line_no",
                                          W.words("text").alias("w"))
-    stops = _wordcount_stops(spark, folder)
-    if row_count_at_most(stops, INLINE_STOP_WORDS):
-        stop_list = [r.word for r in stops.collect()]
-        kept = F.size(F.filter("w", lambda x: ~x.isin(stop_list))) if stop_list else F.size("w")
-        per_line = lines.select("corpus", "file_name", "line_no",
-                                F.size("w").alias("n"), kept.alias("k"))
-    else:
-        words = lines.select("corpus", "file_name", "line_no",
-                             F.monotonically_increasing_id().alias("_line"), "w")
-        kept_rows = W.drop_stopwords(words.select("_line", F.explode("w").alias("word")), stops)
-        kept_n = kept_rows.groupBy("_line").agg(F.count(F.lit(1)).alias("k"))
-        per_line = (words.join(kept_n, "_line", "left")
-                    .select("corpus", "file_name", "line_no", F.size("w").alias("n"),
-                            F.coalesce("k", F.lit(0)).alias("k")))
+    stop_list = [r.word for r in _wordcount_stops(spark, folder).collect()]
+    kept = F.size(F.filter("w", lambda x: ~x.isin(stop_list))) if stop_list else F.size("w")
+    per_line = lines.select("corpus", "file_name", "line_no", F.size("w").alias("n"), kept.alias("k"))
     return per_line.groupBy("corpus", "file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("line_no") == 1, 1)).alias("loads"),

@@ -15,13 +15,14 @@ _CSV_OPTIONS = {"quote": '"', "escape": '"', "header": "false", "lineSep": "\n"}
 
 
 def write_posts_csv(posts: DataFrame, path: str, fields: list[str] | None = None) -> None:
-    """Write one quoted CSV record per row; a null is an empty field."""
+    """Write one quoted CSV record per row. A null is an empty field, an empty
+    string a pair of quotes."""
     require_absent(posts.sparkSession, path)
     cols = fields or POST_FIELDS + ["row_id"]
-    (posts.select(*[F.col(c).cast("string") for c in cols])
-     .write.mode("errorifexists")
-     .options(**_CSV_OPTIONS, quoteAll="true", nullValue="", emptyValue="", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-     .csv(path))
+    quoted = [F.concat(F.lit('"'), F.replace(F.col(c).cast("string"), F.lit('"'), F.lit('""')),
+                       F.lit('"')) for c in cols]
+    record = F.concat_ws(",", *[F.coalesce(q, F.lit("")) for q in quoted])
+    posts.select(record.alias("value")).write.mode("errorifexists").text(path)
 
 
 def read_posts_csv(spark: SparkSession, path: str, n_fields: int = 7) -> DataFrame:

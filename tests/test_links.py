@@ -2,6 +2,8 @@
 
 import datetime
 
+import pytest
+
 from loomkit.functions.links import escape_regex, href_pattern
 from loomkit.operators import links as L
 
@@ -107,3 +109,38 @@ def test_read_csv_text_by_position(spark):
     assert got[3] in ('"say ""hi"" now"', 'say ""hi"" now') and got[4] is None
     quoted = [r.text for r in read_csv_text(spark, path, escape='"').collect()]
     assert quoted[3] == 'say "hi" now'
+
+
+def test_fetch_commits_batches_before_a_stop(spark, tmp_path):
+    from loomkit.plans.link_jobs import run_fetch_links
+    todo = L.link_manifest(spark.createDataFrame(
+        [(f"http://h/{i}.csv.gz",) for i in range(20)], "href string"))
+    records = str(tmp_path / "records")
+
+    def stopped_fetch(url, name):
+        # made-up download that ends its process at one of the links
+        if url.endswith("/7.csv.gz"):
+            raise SystemExit("stopped")
+        return 10, "0" * 32
+
+    with pytest.raises(Exception):
+        run_fetch_links(todo, stopped_fetch, records, batch_links=2)
+    done = {r.url for r in spark.read.parquet(records).collect()}
+    assert done and "http://h/7.csv.gz" not in done
+
+
+def test_failing_fetch_becomes_a_failed_record(spark, tmp_path):
+    from loomkit.plans.link_jobs import run_fetch_links
+    todo = L.link_manifest(spark.createDataFrame([("http://h/a.csv.gz",)], "href string"))
+
+    def broken_fetch(url, name):  # made-up download without a connection
+        raise OSError("no route")
+
+    assert [r.size_bytes for r in run_fetch_links(todo, broken_fetch, str(tmp_path / "r")).collect()] == [None]
+
+
+def test_null_is_an_empty_csv_field(spark, tmp_path):
+    from loomkit.sources.tweets_csv import write_posts_csv
+    rows = spark.createDataFrame([(None, "", 'a "b"')], "x string, y string, z string")
+    write_posts_csv(rows, str(tmp_path / "csv"), ["x", "y", "z"])
+    assert [r.value for r in spark.read.text(str(tmp_path / "csv")).collect()] == [',"","a ""b"""']

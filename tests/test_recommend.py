@@ -198,3 +198,13 @@ def test_hot_user_is_split_and_scores_agree(spark):
             want[(u, i)] = sum(rating[(u, j)] * cooc.get((i, j), 0)
                                for j in items if (u, j) in m)
     assert got == want
+
+
+def test_large_basket_is_cut_without_losing_pairs(spark):
+    from loomkit.operators.recommend import _half_pairs
+    ui = spark.createDataFrame([("u", i, 1 + i % 2) for i in range(40)] + [("v", 1, 1), ("v", 2, 3)],
+                               "user_id string, item_id int, m long")
+    got = sorted(tuple(r) for r in _half_pairs(ui, basket_part=7).collect())
+    want = sorted([("u", i, j, (1 + i % 2) * (1 + j % 2)) for j in range(40) for i in range(j)]
+                  + [("v", 1, 2, 3)])
+    assert got == want

@@ -94,7 +94,10 @@ def test_common_to_all_and_pairs(spark):
     counts = spark.createDataFrame(
         [("p", "w", 4), ("q", "w", 2), ("r", "w", 7), ("p", "v", 1), ("q", "v", 1)],
         "corpus string, word string, cnt bigint")
-    assert [tuple(r) for r in W.words_common_to_all(counts).collect()] == [("w", 2)]
+    assert [tuple(r) for r in W.words_common_to_all(counts, counts).collect()] == [("w", 2)]
+    # A corpus with nothing but stop words or blanks has no word in common.
+    corpora = spark.createDataFrame([("p",), ("q",), ("r",), ("blank",)], "corpus string")
+    assert W.words_common_to_all(counts, corpora).count() == 0
     pairs = sorted(tuple(r) for r in W.common_words_all_pairs(counts).collect())
     assert pairs == [("p", "q", 1, "w", 2), ("p", "q", 2, "v", 1),
                      ("p", "r", 1, "w", 4), ("q", "r", 1, "w", 2)]
