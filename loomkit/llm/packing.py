@@ -25,7 +25,7 @@ SEQUENCE = 2048
 OPEN_SEQUENCES = 4096
 # One packing task takes about this many tokens, so that the open sequences
 # left at its end are few beside those it fills.
-TASK_TOKENS = 400_000_000
+TASK_TOKENS = 50_000_000
 MEMO_WORDS = 400_000
 # Words that the tokenizer's normalizer and splitter only put in lower case.
 PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
