@@ -4,15 +4,16 @@ then add the sizes of the preceding partitions."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from loomkit.session import ensure_checkpoint_dir
 
+# monotonically_increasing_id: the partition above these bits, the row below.
+ROW_BITS = 33
+
 
 def with_row_number(df: DataFrame, order: Sequence, col: str = "rn",
                     partitions: int | None = None) -> DataFrame:
@@ -20,28 +21,17 @@ def with_row_number(df: DataFrame, order: Sequence, col: str = "rn",
     must be total (end in a unique column) for the numbers to be defined."""
     ensure_checkpoint_dir(df.sparkSession)
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id()))
-    schema = StructType(ranged.schema.fields + [StructField("_local", LongType(), False)])
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = 0
-        for pdf in batches:
-            pdf = pdf.assign(_local=range(seen + 1, seen + 1 + len(pdf)))
-            seen += len(pdf)
-            yield pdf
-
     # Written to the checkpoint folder so that the partition sizes and the
     # numbered rows come from one materialized copy, even if executors are
     # lost and partitions recomputed.
-    local = ranged.mapInPandas(number, schema).checkpoint()
-    sizes = sorted((r[0], r[1]) for r in local.groupBy("_pid").count().collect())
+    placed = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_id", F.monotonically_increasing_id()).checkpoint())
+    part = F.shiftright("_id", ROW_BITS)
     offsets, total = [], 0
-    for pid, cnt in sizes:
+    for pid, count in sorted(placed.groupBy(part).count().collect()):
         offsets.append((pid, total))
-        total += cnt
-    spark = df.sparkSession
-    off = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _off long")
-    return (local.join(F.broadcast(off), "_pid")
-            .withColumn(col, F.col("_off") + F.col("_local"))
-            .drop("_pid", "_off", "_local"))
+        total += count
+    before = df.sparkSession.createDataFrame(offsets, "_part long, _before long")
+    return (placed.withColumn("_part", part).join(F.broadcast(before), "_part")
+            .withColumn(col, F.col("_before") + 1 + F.col("_id").bitwiseAND((1 << ROW_BITS) - 1))
+            .drop("_part", "_before", "_id"))

@@ -10,7 +10,7 @@ Everything stays distributed in long form: rows ``(item_id, other_id, cnt)``
 for the matrix and ``(user_id, item_id, score)`` for scores. Rows are
 pre-aggregated to ``(user, item)`` before any self-join, each unordered item
 pair is counted once and mirrored, and hot keys (a user with a huge basket,
-an item everybody rates) are split by adaptive skew-join handling.
+an item everybody rates) are cut into parts of bounded size.
 """
 
 from __future__ import annotations
@@ -144,30 +144,18 @@ def _candidates(ui: DataFrame) -> DataFrame:
     return ui.join(multi, "user_id", "left_semi").select("item_id").distinct()
 
 
-# A requested batch of users up to this size becomes an IN-set filter.
-INLINE_USERS = 100_000
-
-
-def _restrict(df: DataFrame, users: DataFrame | list | None) -> DataFrame:
-    if users is None:
-        return df
-    if isinstance(users, list):
-        return df.filter(F.col("user_id").isin(users))
-    return df.join(users.select("user_id"), "user_id", "left_semi")
+def _restrict(df: DataFrame, users: DataFrame | None) -> DataFrame:
+    return df if users is None else df.join(users, "user_id", "left_semi")
 
 
 def _prepare(ui: DataFrame, users: DataFrame | None):
-    """Materialize the per-(user, item) table once in the checkpoint folder
-    (every scoring step reads it) and turn a bounded user batch into a
-    literal list; a larger batch is materialized as a distinct table."""
+    """Materialize the per-(user, item) table and the batch of users once in
+    the checkpoint folder: every scoring step reads them."""
     ensure_checkpoint_dir(ui.sparkSession)
     ui = ui.checkpoint()
     if users is None:
         return ui, None
-    wanted = users.select("user_id").distinct()
-    if row_count_at_most(wanted, INLINE_USERS):
-        return ui, [r.user_id for r in wanted.collect()]
-    return ui, wanted.checkpoint()
+    return ui, broadcast_if_small(users.select("user_id").distinct().checkpoint())
 
 
 def unrated_candidates(ratings: DataFrame, users: DataFrame | None = None,
@@ -217,7 +205,8 @@ def nonzero_scores(ratings: DataFrame, cooc: DataFrame | None = None,
     return _scores(ui, cooc, users, include_zero=False)
 
 
-def _products(ui: DataFrame, cooc: DataFrame | None, users: DataFrame | None) -> DataFrame:
+def _products(ui: DataFrame, cooc: DataFrame | None, users: DataFrame | None,
+              broadcast_cells: int) -> DataFrame:
     """Per-(user, item) sums ``user_id, item_id, p`` of the partial products
     (rated items included; they are removed later), hash-partitioned by
     user so that later per-user steps need no further shuffle.
@@ -230,9 +219,9 @@ def _products(ui: DataFrame, cooc: DataFrame | None, users: DataFrame | None) ->
     the join) and summed in place. Hot users, those holding more than one
     partition's share of the ratings, are split: their ratings are spread
     by (user, rated item) and their sums shuffled by (user, item), so no
-    task carries a hot user's whole fan-out. A larger matrix is joined by a
-    shuffle on the rated item, with hot items split by adaptive skew
-    handling.
+    task carries a hot user's whole fan-out. A matrix of more than
+    ``broadcast_cells`` cells is joined by a shuffle on the rated item, with
+    the ratings of hot items dealt over copies of their matrix row.
 
     For a batch of ``users`` without a precomputed matrix the product is
     reassociated through user-user weights ``w(u,v) = sum_j r(u,j) m(v,j)``,
@@ -263,9 +252,10 @@ def _products(ui: DataFrame, cooc: DataFrame | None, users: DataFrame | None) ->
     c = cooc.select(F.col("other_id").alias("j"), "item_id", "cnt")
     v = vec.select("user_id", F.col("item_id").alias("j"), "r")
     product = (F.col("r") * F.col("cnt")).alias("p")
-    if not row_count_at_most(c, BROADCAST_MATRIX_CELLS):
-        return summed(v.join(c, "j").select("user_id", "item_id", product))
-    hot = _hot_users(v, n_parts)
+    if not row_count_at_most(c, broadcast_cells):
+        v, c = _salted(v, c, n_parts)
+        return summed(v.join(c, ["j", "salt"]).select("user_id", "item_id", product))
+    hot = [r.user_id for r in _hot_keys(v, "user_id", n_parts).collect()]
     is_hot = F.col("user_id").isin(hot) if hot else F.lit(False)
     normal = (v.filter(~is_hot).repartition(n_parts, "user_id")
               .join(F.broadcast(c), "j").select("user_id", "item_id", product)
@@ -277,13 +267,28 @@ def _products(ui: DataFrame, cooc: DataFrame | None, users: DataFrame | None) ->
     return normal.unionByName(summed(spread))
 
 
-def _hot_users(v: DataFrame, n_parts: int) -> list:
-    """Users with more rating rows than one partition's share. Fewer than
-    ``n_parts`` users can exceed it, so the list is small by construction."""
-    per_user = v.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    total = per_user.agg(F.sum("n")).first()[0] or 0
-    share = max(1, total // n_parts)
-    return [r.user_id for r in per_user.filter(F.col("n") > share).select("user_id").collect()]
+def _hot_keys(v: DataFrame, key: str, n_parts: int) -> DataFrame:
+    """Keys with more rows than one partition's share, and how many shares
+    they fill: ``key, shares``. At most ``n_parts`` keys can exceed it, so the
+    table is small by construction."""
+    share = max(1, v.count() // n_parts)
+    return (v.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > share)
+            .select(key, F.ceil(F.col("n") / share).cast("int").alias("shares")))
+
+
+def _salted(v: DataFrame, c: DataFrame, n_parts: int) -> tuple[DataFrame, DataFrame]:
+    """Ratings ``v`` and matrix cells ``c``, both keyed by the rated item j,
+    with a column ``salt``: the ratings of a hot item are dealt over several
+    salts, each of which has a copy of the item's matrix row."""
+    hot = F.broadcast(_hot_keys(v, "j", n_parts))
+    shares = F.coalesce("shares", F.lit(1))
+    v = v.join(hot, "j", "left").withColumn(
+        "salt", F.pmod(F.xxhash64("user_id"), shares).cast("int")).drop("shares")
+    # Each rating fans out to a matrix row, so tasks are not sized by bytes.
+    v = v.repartition(n_parts, "j", "salt")
+    c = c.join(hot, "j", "left").withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), shares - 1))).drop("shares")
+    return v, c
 
 
 def _fanout_partitions(df: DataFrame) -> int:
@@ -293,11 +298,11 @@ def _fanout_partitions(df: DataFrame) -> int:
 
 
 def _scores(ui: DataFrame, cooc: DataFrame | None, users: DataFrame | None,
-            include_zero: bool) -> DataFrame:
+            include_zero: bool, broadcast_cells: int = BROADCAST_MATRIX_CELLS) -> DataFrame:
     """Sum partial products per (user, item) in one aggregation that also
     sees a marker row for every rated pair (to drop them) and, with
     ``include_zero``, a zero row for every candidate of every user."""
-    prod = _products(ui, cooc, users).select(
+    prod = _products(ui, cooc, users, broadcast_cells).select(
         "user_id", "item_id", "p", F.lit(1).alias("_hit"), F.lit(0).alias("_rated"))
     # Every part is hash-partitioned by user with the same count, so the
     # sums below and any per-user ranking after them need no shuffle.
@@ -320,20 +325,23 @@ def _scores(ui: DataFrame, cooc: DataFrame | None, users: DataFrame | None,
 
 
 def recommend(ratings: DataFrame, users: DataFrame | None = None,
-              include_zero: bool = True, cooc: DataFrame | None = None) -> DataFrame:
+              include_zero: bool = True, cooc: DataFrame | None = None,
+              broadcast_cells: int = BROADCAST_MATRIX_CELLS) -> DataFrame:
     """``user_id, item_id, score`` for every unrated candidate of every user
     (or of ``users``), zero scores included unless ``include_zero`` is False.
-    The matrix always comes from everybody's ratings."""
-    return recommend_from_counts(user_item_counts(ratings), users, include_zero, cooc)
+    The matrix always comes from everybody's ratings and is broadcast while
+    it has at most ``broadcast_cells`` cells."""
+    return recommend_from_counts(user_item_counts(ratings), users, include_zero, cooc,
+                                 broadcast_cells)
 
 
 def recommend_from_counts(ui: DataFrame, users: DataFrame | None = None,
-                          include_zero: bool = True,
-                          cooc: DataFrame | None = None) -> DataFrame:
+                          include_zero: bool = True, cooc: DataFrame | None = None,
+                          broadcast_cells: int = BROADCAST_MATRIX_CELLS) -> DataFrame:
     """As ``recommend``, from per-(user, item) state ``user_id, item_id, m, r``
     (row count and largest rating), e.g. maintained by a stream."""
     ui, users = _prepare(ui, users)
-    return _scores(ui, cooc, users, include_zero)
+    return _scores(ui, cooc, users, include_zero, broadcast_cells)
 
 
 def top_per_key(df: DataFrame, key: str, order: list, k: int,

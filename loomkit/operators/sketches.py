@@ -1,19 +1,11 @@
 """Bounded-memory estimates: distinct counts with HyperLogLog++ and
-frequent words with mergeable Misra-Gries summaries.
-
-A Misra-Gries summary with ``k`` counters undercounts any item by at most
-``n / (k + 1)`` for a stream of ``n`` items, and summaries of disjoint
-streams add up: summing per-partition summaries undercounts by at most
-``N / (k + 1)`` in total. Each task keeps at most ``k`` counters plus one
-Arrow batch, whatever the size of its partition.
-"""
+frequent words with Spark's frequent-items sketch."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,64 +20,32 @@ def approx_distinct(df: DataFrame, by: Sequence[str], col: str, alias: str,
             .agg(F.approx_count_distinct(col, rsd).cast("double").alias(alias)))
 
 
-def _misra_gries(counter: pd.Series, batch: pd.Series, k: int) -> pd.Series:
-    merged = counter.add(batch, fill_value=0) if len(counter) else batch
-    if len(merged) > k:
-        cut = merged.nlargest(k + 1).iloc[-1]
-        merged = merged - cut
-        merged = merged[merged > 0]
-    return merged
-
-
-def frequent_items(df: DataFrame, group_col: str, item_col: str,
-                   counters: dict[str, int]) -> DataFrame:
-    """Mergeable frequent-item summary per group.
-
-    ``counters`` maps each group value to its number of counters ``k``;
-    groups not listed are skipped. Returns ``group, item, cnt`` where cnt
-    undercounts the exact count by at most ``n_group / (k + 1)``.
-    """
-    schema = f"{group_col} string, {item_col} string, cnt bigint"
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state: dict[str, pd.Series] = {}
-        for pdf in batches:
-            for g, part in pdf.groupby(group_col, sort=False):
-                k = counters.get(g)
-                if k is None:
-                    continue
-                vc = part[item_col].value_counts(sort=False)
-                state[g] = _misra_gries(state.get(g, pd.Series(dtype="int64")), vc, k)
-        for g, counter in state.items():
-            if len(counter):
-                yield pd.DataFrame({group_col: g, item_col: counter.index.astype(str),
-                                    "cnt": counter.values.astype("int64")})
+def frequent_items(df: DataFrame, group_col: str, item_col: str, share: float) -> DataFrame:
+    """Per group, its size and its frequent items: ``group, n, items``, an
+    array of (item, count).
 
-    partial = df.select(F.col(group_col).cast("string"), item_col).mapInPandas(summarize, schema)
-    return partial.groupBy(group_col, item_col).agg(F.sum("cnt").alias("cnt"))
+    Every item that makes up more than ``share`` of its group is there, with
+    a count that is at most a tenth of ``share * n`` too high. A task keeps
+    about ``30 / share`` items per group, whatever it reads; the sketch allows
+    a million, so ``share`` is at least 0.00003."""
+    most, tracked = math.ceil(2 / share), math.ceil(30 / share)
+    return df.groupBy(group_col).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k(`{item_col}`, {most}, {tracked})").alias("items"))
 
 
 def approx_top_common(word_rows: DataFrame, group_col: str, a: str, b: str,
                       k: int = 20, rel_error: float = 0.001) -> DataFrame:
-    """Approximate top k common words of groups ``a`` and ``b``.
+    """Top k common words of groups ``a`` and ``b`` among those that are
+    frequent in the smaller group.
 
     With ``N`` the word count of the smaller group and ``e = rel_error * N``,
-    each group's summary gets enough counters to undercount by at most ``e``;
-    a returned word is truly common, its cnt is within ``e`` of the exact
-    smaller count, and every word beating the exact k-th count by more than
-    ``2e`` is returned.
-    """
-    sizes = {r[0]: r[1] for r in
-             word_rows.filter(F.col(group_col).isin(a, b)).groupBy(group_col).count().collect()}
-    n = min(sizes.get(a, 0), sizes.get(b, 0))
-    spark = word_rows.sparkSession
-    if n == 0:
-        return spark.createDataFrame([], "rank int, word string, cnt bigint")
-    e = rel_error * n
-    counters = {g: max(1, math.ceil(sizes[g] / e)) for g in (a, b)}
-    summary = frequent_items(word_rows.filter(F.col(group_col).isin(a, b)),
-                             group_col, "word", counters)
-    sa = summary.filter(F.col(group_col) == a).select("word", "cnt")
-    sb = summary.filter(F.col(group_col) == b).select("word", "cnt")
-    top = W.top_k(W.common_words(sa, sb), k)
+    every word beating the exact k-th count by more than ``2e`` is returned,
+    since it makes up more than ``2 * rel_error`` of the smaller group. Counts
+    are exact: the sketch only names the words that are counted."""
+    both = word_rows.filter(F.col(group_col).isin(a, b))
+    smaller = frequent_items(both, group_col, "word", 2 * rel_error).orderBy("n", group_col).limit(1)
+    named = smaller.select(F.explode("items.item").alias("word"))
+    counted = both.join(F.broadcast(named), "word", "left_semi")
+    top = W.top_k(W.common_words_tagged(counted, group_col, a, b), k)
     return top.select(F.col("rank").cast("int"), "word", "cnt")

@@ -250,8 +250,9 @@ def approx_distinct_words_per_corpus(spark: SparkSession, folder: str) -> DataFr
 
 
 def approx_top_common_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate top 20 common words of corpora A and B from bounded-size
-    frequent-item summaries (error at most 0.001 of the smaller corpus)."""
+    """Top 20 common words of corpora A and B, counting only the words that a
+    sketch of bounded size finds frequent (error at most 0.001 of the smaller
+    corpus)."""
     lines = _lines(spark, folder).filter(F.col("corpus").isin(CORPUS_A, CORPUS_B))
     rows = lines.select("corpus", F.explode(W.words("text")).alias("word"))
     kept = W.drop_stopwords(rows, _wordcount_stops(spark, folder))

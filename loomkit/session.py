@@ -85,12 +85,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if row_count_at_most(df, max_rows):
         return F.broadcast(df)
     return df
-
-
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a small result (a stop list, centroids) to the driver,
-    refusing when it is larger than ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; refusing to collect it")
-    return rows

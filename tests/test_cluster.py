@@ -75,6 +75,18 @@ def test_assignment_ties_go_to_smaller_cluster(spark):
     assert VX.assign_nearest(pts, centers).first().cluster == 3
 
 
+def test_assignment_over_several_blocks_of_centres(spark):
+    rng = np.random.default_rng(5)
+    x, c = rng.integers(-9, 10, (60, 3)).astype(float), rng.integers(-9, 10, (37, 3)).astype(float)
+    centers = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(c)],
+                                    "cluster int, center array<double>")
+    far = ((x[:, None] - c[None]) ** 2).sum(2)
+    want = {i: (int(far[i].argmin()), far[i].min()) for i in range(len(x))}
+    for block in (5, 1000):
+        got = VX.assign_nearest(_points(spark, x.tolist()), centers, block_centers=block).collect()
+        assert {r.vec_id: (r.cluster, r.distance) for r in got} == want and len(got) == len(x)
+
+
 def _brute_fixed_rounds(ids, x, k, rounds):
     order = np.argsort(ids)
     centers = x[order[:k]].copy()
@@ -239,3 +251,24 @@ def test_kmeans_embeddings_assigns_nearest_returned_centre(spark, small_dir):
     for r in rows:
         d = {k: ((by_id[r.vec_id] - c) ** 2).sum() for k, c in centres.items()}
         assert d[r.cluster] <= min(d.values()) * (1 + 1e-9) + 1e-12
+
+
+def test_post_clustering_queries_hold_their_invariants(spark, small_dir):
+    posts = spark.read.parquet(f"{small_dir}/tweets.parquet").count()
+    assigned = cluster_jobs.embed_and_assign_posts(spark, small_dir).cache()
+    assert assigned.count() == assigned.select("row_id").distinct().count() == posts
+    clusters = cluster_jobs.tweet_clustering(spark, small_dir).collect()
+    assert sum(r["size"] for r in clusters) == posts
+    assert len({r.silhouette for r in clusters}) == 1 and -1 <= clusters[0].silhouette <= 1
+    words = cluster_jobs.cluster_top_words(spark, small_dir).collect()
+    for cluster in {r.cluster for r in words}:
+        mine = sorted((r for r in words if r.cluster == cluster), key=lambda r: r.rank)
+        assert [r.rank for r in mine] == list(range(1, len(mine) + 1)) and len(mine) <= 10
+        assert mine == sorted(mine, key=lambda r: (-r.cnt, r.token))
+
+
+def test_sweep_reports_every_k(spark, small_dir):
+    rows = cluster_jobs.kmeans_k_sweep(spark, small_dir, ks=(2, 6)).collect()
+    assert [r.k for r in rows] == [2, 6]
+    assert all(r.clusters <= r.k and -1 <= r.silhouette <= 1 for r in rows)
+    assert rows[1].cost < rows[0].cost

@@ -6,6 +6,7 @@ import pytest
 
 from loomkit.functions.links import escape_regex, href_pattern
 from loomkit.operators import links as L
+from loomkit.plans import link_jobs
 
 # made-up page bodies for the tests
 PAGE = ('<a href="http://x.org/a/l.csv.gz">a</a> <a href="http://x.org/b/r.csv.gz">b</a>\n'
@@ -144,3 +145,13 @@ def test_null_is_an_empty_csv_field(spark, tmp_path):
     rows = spark.createDataFrame([(None, "", 'a "b"')], "x string, y string, z string")
     write_posts_csv(rows, str(tmp_path / "csv"), ["x", "y", "z"])
     assert [r.value for r in spark.read.text(str(tmp_path / "csv")).collect()] == [',"","a ""b"""']
+
+
+def test_harvest_job_writes_the_manifest_once(spark, tmp_path):
+    pages = spark.createDataFrame([(1, '<a href="d/x.csv.gz">x</a> <a href="y.html">y</a>')],
+                                  "page_id long, html string")
+    out = str(tmp_path / "links")
+    link_jobs.run_harvest_links(pages, out)
+    assert [(r.page_id, r.href) for r in spark.read.parquet(out).collect()] == [(1, "d/x.csv.gz")]
+    with pytest.raises(FileExistsError):
+        link_jobs.run_harvest_links(pages, out)

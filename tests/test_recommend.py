@@ -167,14 +167,16 @@ def test_read_rating_text_files(spark):
     assert got == [("7", 1, 4.5), ("8", 3, 2.0)]
 
 
-def test_hot_user_is_split_and_scores_agree(spark):
+@pytest.mark.parametrize("broadcast_cells", [R.BROADCAST_MATRIX_CELLS, 0])
+def test_hot_keys_are_split_and_scores_agree(spark, broadcast_cells):
     # made-up ratings: user "hot" rates every item, the others rate a few
     rows = [("hot", i, 1.0 + i % 3) for i in range(1, 31)]
     rows += [(f"u{k}", i, 2.0) for k in range(6) for i in (k + 1, k + 2)]
     r = _ratings(spark, rows)
     v = R.user_item_counts(r).select("user_id", F.col("item_id").alias("j"), "r")
-    assert R._hot_users(v, 4) == ["hot"]
-    got = {(x.user_id, x.item_id): x.score for x in R.recommend(r).collect()}
+    assert [k.user_id for k in R._hot_keys(v, "user_id", 4).collect()] == ["hot"]
+    got = {(x.user_id, x.item_id): x.score
+           for x in R.recommend(r, broadcast_cells=broadcast_cells).collect()}
     # brute force from the definition
     m, rating = {}, {}
     for u, i, s in rows:
@@ -200,6 +202,17 @@ def test_hot_user_is_split_and_scores_agree(spark):
     assert got == want
 
 
+def test_ratings_of_a_hot_item_are_dealt_over_copies_of_its_row(spark):
+    v = spark.createDataFrame([(f"u{k}", 1, 1.0) for k in range(80)] + [("u0", 2, 1.0)],
+                              "user_id string, j int, r double")
+    c = spark.createDataFrame([(1, 2, 5), (1, 3, 6), (2, 1, 5)], "j int, item_id int, cnt long")
+    ratings, cells = R._salted(v, c, 8)
+    per_salt = {(r.j, r.salt): r["count"] for r in ratings.groupBy("j", "salt").count().collect()}
+    assert len(per_salt) > 5 and max(per_salt.values()) < 30 and sum(per_salt.values()) == 81
+    met = ratings.join(cells, ["j", "salt"]).select("user_id", "j", "item_id").collect()
+    assert len(met) == len(set(met)) == 80 * 2 + 1
+
+
 def test_large_basket_is_cut_without_losing_pairs(spark):
     from loomkit.operators.recommend import _half_pairs
     ui = spark.createDataFrame([("u", i, 1 + i % 2) for i in range(40)] + [("v", 1, 1), ("v", 2, 3)],
@@ -208,3 +221,32 @@ def test_large_basket_is_cut_without_losing_pairs(spark):
     want = sorted([("u", i, j, (1 + i % 2) * (1 + j % 2)) for j in range(40) for i in range(j)]
                   + [("v", 1, 2, 3)])
     assert got == want
+
+
+def _lines(spark):
+    # made-up rating lines, one of them malformed
+    return spark.createDataFrame(
+        [("r/a.csv", 1, "1,101,5.0"), ("r/a.csv", 2, "1,102,3.0"), ("r/b.csv", 1, "2,102,4.0"),
+         ("r/b.csv", 2, "2,103,1.5"), ("r/b.csv", 3, "2,pear,1.5")],
+        "file_name string, line_no int, line string")
+
+
+def test_recommend_job_writes_scores_and_sets_bad_lines_aside(spark):
+    out, bad = scratch_path(spark, "scores"), scratch_path(spark, "bad-lines")
+    recommend_jobs.run_recommend(_lines(spark), out, quarantine_dir=bad)
+    got = sorted(tuple(r) for r in read_scores(spark, out).collect())
+    assert got == [("1", 103, 3.0), ("2", 101, 4.0)]
+    assert [(r.file_name, r.line_no) for r in spark.read.parquet(bad).collect()] == [("r/b.csv", 3)]
+    with pytest.raises(FileExistsError):
+        recommend_jobs.run_recommend(_lines(spark), out)
+    with pytest.raises(FileExistsError):
+        recommend_jobs.run_rating_quarantine(_lines(spark), bad)
+
+
+def test_matrix_job_writes_one_line_per_item(spark):
+    out = scratch_path(spark, "matrix")
+    recommend_jobs.run_cooccurrence_matrix(_lines(spark), out)
+    assert sorted(r.value for r in spark.read.text(out).collect()) == [
+        "101\t102,1", "102\t101,1/103,1", "103\t102,1"]
+    with pytest.raises(FileExistsError):
+        recommend_jobs.run_cooccurrence_matrix(_lines(spark), out)

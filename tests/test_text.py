@@ -3,6 +3,7 @@ count files, on small hand-made corpora."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from loomkit.functions.text import tweet_tokens, words
@@ -155,16 +156,28 @@ def test_approx_distinct_within_bound(spark, small_dir):
         assert abs(est[corpus] - n) <= 0.05 * n
 
 
-def test_misra_gries_summary_bounds(spark):
+def test_frequent_items_bounds(spark):
     rows = [("a", "w%d" % (i % 7)) for i in range(700)] + [("a", "rare%d" % i) for i in range(300)]
     df = spark.createDataFrame(rows, "g string, word string").repartition(3)
-    summary = {r.word: r.cnt for r in sketches.frequent_items(df, "g", "word", {"a": 50}).collect()}
-    exact = {}
-    for _, w in rows:
-        exact[w] = exact.get(w, 0) + 1
-    bound = len(rows) / 51
-    for w, c in exact.items():
-        assert c - bound <= summary.get(w, 0) <= c
+    found = sketches.frequent_items(df, "g", "word", 0.02).first()
+    assert found.n == 1000
+    counts = {i["item"]: i["count"] for i in found["items"]}
+    for k in range(7):
+        assert 100 <= counts[f"w{k}"] <= 102
+
+
+def test_approx_top_common_of_very_unequal_corpora(spark):
+    # 40 words shared by a small corpus and one 60 times as large
+    small = [("s", f"w{i}") for i in range(40) for _ in range(50 - i)]
+    large = [("l", f"w{i}") for i in range(40) for _ in range(10 + 5 * i)]
+    large += [("l", f"only{i % 5000}") for i in range(70_000)]
+    df = spark.createDataFrame(small + large, "g string, word string").repartition(4)
+    exact = {f"w{i}": min(50 - i, 10 + 5 * i) for i in range(40)}
+    best = sorted(exact.items(), key=lambda x: (-x[1], x[0]))[:5]
+    got = sketches.approx_top_common(df, "g", "s", "l", k=5)
+    assert [(r.word, r.cnt) for r in got.collect()] == best
+    assert "Pandas" not in got._jdf.queryExecution().toString()
+    assert sketches.approx_top_common(df, "g", "s", "missing", k=5).count() == 0
 
 
 def test_approx_top_common_words_guarantees(spark, small_dir):
@@ -194,3 +207,25 @@ def test_command_line_job(spark, small_dir):
     lines = spark.read.text(out).collect()
     want = text_jobs.top_common_words(spark, small_dir).collect()
     assert [r.value for r in lines] == [f"{r.cnt}\t{r.word}" for r in want]
+
+
+def test_count_file_jobs(spark):
+    # made-up corpora of a few words
+    lines = spark.createDataFrame([("a", "x x y the"), ("b", "x y y y")], "corpus string, text string")
+    stops = spark.createDataFrame([("wordcount", "the")], "list_name string, line string")
+    out = scratch_path(spark, "counts")
+    text_jobs.run_word_counts_per_corpus(lines, stops, out)
+    for corpus, want in (("a", ["1\ty", "2\tx"]), ("b", ["1\tx", "3\ty"])):
+        assert sorted(r.value for r in spark.read.text(f"{out}/corpus={corpus}").collect()) == want
+    with pytest.raises(FileExistsError):
+        text_jobs.run_word_counts_per_corpus(lines, stops, out)
+
+    files = spark.createDataFrame(
+        [("counts/a/part-0", 1, "2\tx"), ("counts/a/part-0", 2, "1\ty"),
+         ("counts/b/part-0", 1, "1\tx"), ("counts/b/part-1", 1, "3\ty"),
+         ("counts/b/part-1", 2, "9\tz")], "file_name string, line_no int, line string")
+    top = scratch_path(spark, "top")
+    text_jobs.run_common_words_from_count_files(files, "counts/a/", "counts/b/", top)
+    assert [r.value for r in spark.read.text(top).collect()] == ["1\tx", "1\ty"]
+    with pytest.raises(FileExistsError):
+        text_jobs.run_common_words_from_count_files(files, "counts/a/", "counts/b/", top)
