@@ -15,7 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.plans import link_jobs, recommend_jobs, text_jobs
+from loomkit.plans import cluster_jobs, link_jobs, recommend_jobs, text_jobs
 from loomkit.sources.ratings import read_rating_lines
 
 
@@ -91,6 +91,12 @@ def main(argv: list[str] | None = None) -> None:
     h.add_argument("--suffix", default=link_jobs.DATA_SUFFIX)
     h.add_argument("--out", required=True)
 
+    k = sub.add_parser("cluster-posts", help="word vectors, clusters and silhouette of posts")
+    k.add_argument("--tweets", required=True, help="Parquet table with row_id and text")
+    k.add_argument("--stop-lists", required=True)
+    k.add_argument("-k", type=int, default=cluster_jobs.K, help="number of clusters")
+    k.add_argument("--out", required=True)
+
     args = p.parse_args(argv)
     spark = _session()
     if args.job == "top-common-words":
@@ -119,6 +125,9 @@ def main(argv: list[str] | None = None) -> None:
                                                args.out)
     elif args.job == "harvest-links":
         link_jobs.run_harvest_links(spark.read.parquet(args.pages), args.out, args.suffix)
+    elif args.job == "cluster-posts":
+        cluster_jobs.run_tweet_clustering(spark.read.parquet(args.tweets),
+                                          spark.read.parquet(args.stop_lists), args.out, k=args.k)
 
 
 if __name__ == "__main__":

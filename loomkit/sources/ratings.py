@@ -10,7 +10,7 @@ verbatim; fields after the third are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 ITEM_PATTERN = r"^[+-]?[0-9]+\z"
@@ -92,16 +92,27 @@ def require_all_valid(lines: DataFrame) -> None:
     bad = quarantine_rating_lines(lines).limit(1).collect()
     if bad:
         r = bad[0]
+        line_no = _place_in_file(lines, r) if r["line_no"] is None else r["line_no"]
         raise MalformedRatingLine(
-            f"malformed rating line {r['file_name']}:{r['line_no']} "
+            f"malformed rating line {r['file_name']}:{line_no} "
             f"({r['reason']}): {r['line']!r}")
 
 
+def _place_in_file(lines: DataFrame, bad: Row) -> int:
+    """Number (from 1) of the first line equal to ``bad`` in its text file.
+    Spark reads the parts of one file in their order there."""
+    numbered = (lines.filter(F.col("file_name") == bad["file_name"])
+                .select("line", F.monotonically_increasing_id().alias("at")))
+    first = numbered.filter(F.col("line") == bad["line"]).agg(F.min("at")).first()[0]
+    return numbered.filter(F.col("at") <= first).count()
+
+
 def read_rating_lines(spark, path: str, text: bool = False) -> DataFrame:
     """Raw rating lines as ``file_name, line_no, line``.
 
     ``text=True`` reads headerless text files (one rating per line; the
-    text reader keeps no line numbers, so ``line_no`` is null); otherwise
+    text reader keeps no line numbers, so ``line_no`` is null, and the strict
+    loader counts lines up to the one it reports); otherwise
     ``path`` is a Parquet table with those columns."""
     if not text:
         return spark.read.parquet(path).select("file_name", "line_no", "line")

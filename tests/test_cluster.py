@@ -181,6 +181,7 @@ def test_mllib_kmeans_assigns_nearest_centre(spark):
 
 
 def test_clustering_job_writes_outputs(spark):
+    from loomkit.__main__ import main
     from loomkit.session import scratch_path
     # made-up posts: two vocabularies, so two clusters are easy to find
     posts = [(i, " ".join(["alpha beta gamma delta"] * 3) if i % 2 else
@@ -195,6 +196,12 @@ def test_clustering_job_writes_outputs(spark):
     assert spark.read.parquet(f"{out}/centers").count() <= 2
     with pytest.raises(FileExistsError):
         cluster_jobs.run_tweet_clustering(tweets, stops, out, seed=3, k=2)
+    inputs = scratch_path(spark, "posts")
+    tweets.write.parquet(f"{inputs}/tweets")
+    stops.write.parquet(f"{inputs}/stops")
+    main(["cluster-posts", "--tweets", f"{inputs}/tweets", "--stop-lists", f"{inputs}/stops",
+          "-k", "2", "--out", f"{inputs}/out"])
+    assert spark.read.parquet(f"{inputs}/out/assignments").count() == 40
 
 
 def test_kmeans_center_table(spark):

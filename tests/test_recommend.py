@@ -167,6 +167,15 @@ def test_read_rating_text_files(spark):
     assert got == [("7", 1, 4.5), ("8", 3, 2.0)]
 
 
+def test_strict_load_of_text_files_names_the_line(spark):
+    path = scratch_path(spark, "rating-text")
+    # made-up rating file whose last line is short
+    spark.createDataFrame([("7,1,4.5",), ("7,2,4",), ("8,3,2",), ("8,2",)],
+                          "value string").coalesce(1).write.text(path)
+    with pytest.raises(RL.MalformedRatingLine, match=r"\.txt:4 "):
+        RL.require_all_valid(RL.read_rating_lines(spark, path, text=True))
+
+
 @pytest.mark.parametrize("broadcast_cells", [R.BROADCAST_MATRIX_CELLS, 0])
 def test_hot_keys_are_split_and_scores_agree(spark, broadcast_cells):
     # made-up ratings: user "hot" rates every item, the others rate a few
