@@ -21,7 +21,7 @@ SIZES = (4, 5)  # characters in an n-gram
 FEATURES = 1 << 18
 SAMPLE_ROWS = 8_000  # labelled texts that the classifier is fitted on, at most
 ROUNDS = 100
-LEAN = 0.5  # least log-count ratio, either way, of a feature that gets a weight
+LEAN = 1.0  # least log-count ratio, either way, of a feature that gets a weight
 PENALTY = 1e-4  # on squared weights, per sampled text
 THRESHOLD = 0.7
 
@@ -91,14 +91,16 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
           label_col: str = "toxic") -> tuple[np.ndarray, float]:
     """A classifier fitted on texts of ``docs`` whose id has a label in
     ``labels``: all of them, or ``SAMPLE_ROWS`` picked by a hash of the id.
-    Null labels and ids are left out; a null text counts as empty, and an id
-    with several labels is toxic if one of them says so."""
+    Null labels and ids are left out; a null text counts as empty. An id with
+    several labels is toxic if one of them says so, and of an id with several
+    texts one is used."""
     known = docs.select(F.col(id_col).alias("id")).join(
         labels.filter(F.col(label_col).isNotNull())
         .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label")), "id")
     picked = known.distinct().orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS)
     texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-             .join(F.broadcast(picked), "id").select("text", "label"))
+             .join(F.broadcast(picked), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+             .select("text", "label"))
     features, toxic = [], []
     for text, label in texts.toLocalIterator():
         features.append(ngram_features(text or "").astype(np.int32))
