@@ -49,12 +49,20 @@ IDENTIFIERS = (
     "undefined update upload url user username uuid value variable version view window write www"
 ).encode()
 CONTEXT = 400  # characters on each side that prime the dictionary
+# From 64 characters on, zstandard also shortens each character of a small alphabet,
+# and a random key would look compressible.
+PIECE = 63
 INCOMPRESSIBLE = 0.85  # of a candidate's bytes
 
 
 def added_bytes(text: str, start: int, end: int) -> int:
     """Bytes that ``text[start:end]`` adds to a frame primed with the
-    identifiers and the text around it."""
+    identifiers and the text around it. Long strings add up the bytes of
+    even pieces."""
+    pieces = -(-(end - start) // PIECE)
+    if pieces > 1:
+        cuts = [start + (end - start) * i // pieces for i in range(pieces + 1)]
+        return sum(map(added_bytes, [text] * pieces, cuts, cuts[1:]))
     around = (text[max(0, start - CONTEXT):start] + " " + text[end:end + CONTEXT]).encode()
     primed = zstandard.ZstdCompressor(
         level=3, write_content_size=False, write_checksum=False,
