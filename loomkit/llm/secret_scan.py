@@ -2,7 +2,7 @@
 words that compression cannot explain.
 
 Every candidate is measured by the bytes that it adds to a zstandard frame
-whose dictionary holds common identifiers and the text around it. Ordinary
+whose dictionary holds common identifiers, long words and the text around it. Ordinary
 names and words repeat what the dictionary has and add little; keys do not.
 Matches of the credential patterns are always reported; other candidates
 only when they are nearly incompressible.
@@ -27,11 +27,13 @@ ASSIGN = re.compile(rf"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x2
 ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
 HEX = re.compile("[0-9a-f]{24,}")
-# A string of 16 or more characters closely after a sensitive word.
 SENSITIVE = ("passphrase", "credential", "bearer", "authorization", "private", "signature",
              "secret", "passw", "token", "key", "pwd")
-NEARBY = re.compile(rf"(?:{'|'.join(SENSITIVE)})[^\n]{{0,24}}?(?<!{VALUE})({VALUE}{{16,}})",
-                    re.IGNORECASE | re.ASCII)
+# Strings of 16 or more characters count when they start closely after a sensitive word;
+# an equals sign ends a name before the string or pads its end.
+LONG = re.compile("[A-Za-z0-9+/_.-]{16,}={0,2}")
+NEARBY = re.compile(rf"(?:{'|'.join(SENSITIVE)})[^\n]{{0,24}}\Z", re.IGNORECASE | re.ASCII)
+REACH = 24 + max(map(len, SENSITIVE))
 IDENTIFIERS = (
     "access account address admin api application array async authorization auth base64 bearer "
     "boolean buffer bytes cache callback certificate class client cloud code config connection "
@@ -48,6 +50,36 @@ IDENTIFIERS = (
     "string style system table target template test text time timeout title token true type "
     "undefined update upload url user username uuid value variable version view window write www"
 ).encode()
+# Long words of prose; without them they would look like random letters.
+LONG_WORDS = (
+    "accountabilities acknowledgements administratively anthropological appropriateness "
+    "archaeologically authentication autobiographical bioavailability biodegradability "
+    "characteristically characterization chronologically circumstantially commercialization "
+    "compartmentalized comprehensiveness confidentiality congratulations constitutionality "
+    "conceptualization counterintuitive counterproductive cryptographically cryptocurrencies "
+    "decentralization democratization differentiation disadvantageous discontinuation "
+    "disproportionately electromagnetic enthusiastically entrepreneurship environmentalists "
+    "environmentally experimentation extraordinarily fundamentalists heterogeneity "
+    "implementation incompatibility inconsistencies indistinguishable industrialization "
+    "infrastructures institutionalized instrumentation interchangeability interconnectedness "
+    "interdependencies interdisciplinary intergovernmental internationalization "
+    "interoperability interrelationships jurisdictional knowledgeable manufacturability "
+    "microorganisms misinterpretation misrepresentation misunderstandings multidimensional "
+    "multidisciplinary multiculturalism nanotechnologies nationalization neurotransmitters "
+    "notwithstanding organizationally parameterization pharmaceuticals phenomenological "
+    "philosophically photosynthesis predetermination professionalization programmatically "
+    "psychologically rationalization recommendations reconfiguration reconsideration "
+    "rehabilitation reimplementation representatives responsibilities responsiveness "
+    "straightforwardly superconductivity sustainability synchronization technologically "
+    "telecommunications temperatures thermodynamically transcontinental transformational "
+    "transportation troubleshooting trustworthiness unconstitutional uncharacteristically "
+    "underrepresented understandable unpredictability vulnerabilities Krankenversicherung "
+    "Rentenversicherung Verantwortlichkeiten Geschwindigkeiten Datenschutzerklaerung "
+    "Lebensversicherung Unternehmensberatung Zusammenarbeit Wissenschaftler "
+    "Sicherheitseinstellungen Informationsverarbeitung constitutionnelle gouvernementales "
+    "internationales professionnellement investissements responsabilidades caracteristicas "
+    "administraciones telecomunicaciones independientemente"
+).encode()
 CONTEXT = 400  # characters on each side that prime the dictionary
 # From 64 characters on, zstandard also shortens each character of a small alphabet,
 # and a random key would look compressible.
@@ -57,7 +89,7 @@ INCOMPRESSIBLE = 0.85  # of a candidate's bytes
 
 def added_bytes(text: str, start: int, end: int) -> int:
     """Bytes that ``text[start:end]`` adds to a frame primed with the
-    identifiers and the text around it. Long strings add up the bytes of
+    identifiers, long words and the text around it. Long strings add up the bytes of
     even pieces."""
     pieces = -(-(end - start) // PIECE)
     if pieces > 1:
@@ -66,7 +98,7 @@ def added_bytes(text: str, start: int, end: int) -> int:
     around = (text[max(0, start - CONTEXT):start] + " " + text[end:end + CONTEXT]).encode()
     primed = zstandard.ZstdCompressor(
         level=3, write_content_size=False, write_checksum=False,
-        dict_data=zstandard.ZstdCompressionDict(IDENTIFIERS + b" " + around,
+        dict_data=zstandard.ZstdCompressionDict(b" ".join([LONG_WORDS, IDENTIFIERS, around]),
                                                 dict_type=zstandard.DICT_TYPE_RAWCONTENT))
     return len(primed.compress(text[start:end].encode())) - len(primed.compress(b""))
 
@@ -83,14 +115,13 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     found = [(*s, added_bytes(text, *s[1:])) for s in spans]
     if any(word in lower for word in SENSITIVE):
-        for m in NEARBY.finditer(text):
-            start, end = m.span(1)
-            value = m[1]
-            if (any(start < e and s < end for _, s, e in spans) or value.isalpha()
-                    or not re.search("[A-Za-z]", value)):
+        for m in LONG.finditer(text):
+            start, end = m.span()
+            if (any(s <= start and end <= e for _, s, e in spans)
+                    or not NEARBY.search(text, max(0, start - REACH), start)):
                 continue
             added = added_bytes(text, start, end)
-            if added >= INCOMPRESSIBLE * len(value):
+            if added >= INCOMPRESSIBLE * (end - start):
                 found.append(("novel", start, end, added))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
@@ -103,7 +134,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """Per document: doc_id and ``secrets``, an array of (kind, start, end,
     added_bytes) ordered by start, then kind; empty for clean, empty and null
     texts. Kinds may overlap one another; matches of one kind never do,
-    and ``novel`` spans never overlap others."""
+    and ``novel`` spans never lie within others."""
 
     def columns(texts: list[str]) -> dict:
         rows = [[dict(zip(("kind", "start", "end", "added_bytes"), s)) for s in find_secrets(t)]
