@@ -7,11 +7,13 @@ and joined to the digests of known notices. Built from SQL functions only.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Common short notices by SPDX identifier; callers may pass their own table,
-# with full licence texts as well.
+# Common short notices by SPDX identifier; callers may pass their own table.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -33,12 +35,29 @@ NOTICES = [
     ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
     ("LicenseRef-all-rights-reserved", "All rights reserved."),
 ]
+# Full licences, without titles where these vary; files are named by SPDX identifier.
+TEXTS = Path(__file__).parent / "license_texts"
+TITLES = {"MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+          "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License",
+                           'BSD 2-Clause "Simplified" License'],
+          "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "BSD License",
+                           'BSD 3-Clause "New" or "Revised" License'],
+          "ISC": ["ISC License", "The ISC License"],
+          "Zlib": ["zlib License", "The zlib License"]}
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 # Spellings that licence matching treats as equal.
 SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense",
              "organisation": "organization", "authorised": "authorized",
              "favour": "favor", "honour": "honor", "noncommercial": "non commercial",
-             "v2": "version 2", "v3": "version 3"}
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(copyright|\(c\)|©)[^\n]*$"
+             "v2": "version 2", "v3": "version 3", "https": "http",
+             "owner": "holder", "owners": "holders"}
+# Lines of licence prose may begin with the word copyright or with item (c), too.
+COPYRIGHT = (r"[^\p{L}\p{N}\n]*(?:copyright\b(?!\s+(?:notices?|holders?|owners?|laws?|licen[cs]es?|"
+             r"permission|interest|disclaimer|statement|status|treaty|rights?|and|or|on|in|"
+             r"the\s+(?:software|library))\b)|\(c\)(?!\s+you\b)(?-i:\s*[\p{Lu}\p{N}<\[{])|©)")
+COPYRIGHT_LINE = rf"(?im)^{COPYRIGHT}[^\n]*$"
+# The BSD licences may name the holder in their last condition.
+ENDORSEMENT = "neither the name of .{1,200}? nor the names of (?:its|the) contributors"
 
 
 def canonical_text(text: Column) -> Column:
@@ -48,12 +67,31 @@ def canonical_text(text: Column) -> Column:
     words = F.concat(F.lit(" "), F.regexp_replace(words, r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
     for spelling, usual in SPELLINGS.items():
         words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {usual} "))
-    return F.trim(F.regexp_replace(words, " +", " "))
+    return F.regexp_replace(F.trim(F.regexp_replace(words, " +", " ")), ENDORSEMENT,
+                            "neither the name of the holder nor the names of its contributors")
+
+
+def full_licenses() -> list[tuple[str, str]]:
+    """(license, text) of the common full licences in their usual forms: with
+    and without title, list numbers and the appendix after the terms."""
+    rows = []
+    for path in sorted(TEXTS.glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        forms = [text]
+        if END_OF_TERMS in text:
+            terms = text[:text.index(END_OF_TERMS)]
+            forms += [terms, terms + END_OF_TERMS]
+        if path.stem in TITLES:
+            forms.append(re.sub(r"(?m)^\s*(\d\.|\*)\s", "", text))
+            forms = [f"{title}\n{reserved}\n{form}" for title in ["", *TITLES[path.stem]]
+                     for reserved in ("", "All rights reserved.") for form in forms]
+        rows += [(path.stem, form) for form in forms]
+    return rows
 
 
 def known_notices(spark: SparkSession) -> DataFrame:
-    """The built-in table of notices: license, text."""
-    return spark.createDataFrame(NOTICES, "license string, text string")
+    """The built-in table of notices and full licences: license, text."""
+    return spark.createDataFrame(NOTICES + full_licenses(), "license string, text string")
 
 
 def scan_licenses(docs: DataFrame, notices: DataFrame, id_col: str = "doc_id",
