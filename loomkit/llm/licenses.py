@@ -56,6 +56,11 @@ COPYRIGHT = (r"[^\p{L}\p{N}\n]*(?:copyright\b(?!\s+(?:notices?|holders?|owners?|
              r"permission|interest|disclaimer|statement|status|treaty|rights?|and|or|on|in|"
              r"the\s+(?:software|library))\b)|\(c\)(?!\s+you\b)(?-i:\s*[\p{Lu}\p{N}<\[{])|©)")
 COPYRIGHT_LINE = rf"(?im)^{COPYRIGHT}[^\n]*$"
+# What ends a copyright statement within its line: a sentence end, but not that of an
+# initial, or the opening of a notice.
+BREAK = (r"(?i)(?<!\b\p{L})[.;!?]+\s+|[^\p{L}\p{N}]+(?=all\s+rights\s+reserved\b|this\s+(?:work|project)\s+is\b|"
+         r"(?<!\bis\s)(?:released|licen[cs]ed)\s+under\b)")
+STATEMENT = rf"(?i)^{COPYRIGHT}[^\n]*?(?:{BREAK})"
 # The BSD licences may name the holder in their last condition.
 ENDORSEMENT = "neither the name of .{1,200}? nor the names of (?:its|the) contributors"
 
@@ -71,6 +76,15 @@ def canonical_text(text: Column) -> Column:
                             "neither the name of the holder nor the names of its contributors")
 
 
+def _notice_lines(text: Column) -> Column:
+    """The lines of a text; of copyright lines, what follows the statement,
+    sentence by sentence."""
+    lines = F.split(text, "\n")
+    return F.when(text.rlike(COPYRIGHT_LINE), F.flatten(F.transform(lines, lambda line: F.when(
+        line.rlike(COPYRIGHT_LINE), F.slice(F.split(line, BREAK), 2, 1 << 30))
+        .otherwise(F.array(line))))).otherwise(lines)
+
+
 def full_licenses() -> list[tuple[str, str]]:
     """(license, text) of the common full licences in their usual forms: with
     and without title, list numbers and the appendix after the terms."""
@@ -101,19 +115,23 @@ def scan_licenses(docs: DataFrame, notices: DataFrame, id_col: str = "doc_id",
     whole_text (the text as a whole is a known notice or licence).
 
     ``notices`` has the columns license and text. Documents without a match,
-    null and empty texts have an empty list. Texts that are nothing but
-    copyright lines match nothing. One row comes back for each input row."""
+    null and empty texts have an empty list. Copyright statements match
+    nothing; notices behind them on their line count like lines. One row
+    comes back for each input row."""
     digest = F.sha2(F.col("canonical"), 256)
     known = (notices.select("license", canonical_text(F.col("text")).alias("canonical"))
              .filter("canonical != ''")
              .groupBy(digest.alias("digest")).agg(F.min("license").alias("license")))
     text = F.coalesce(F.col(text_col), F.lit(""))
     # Rows are numbered first, so that repeated ids stay apart.
+    # A text of one line is looked up whole, without the copyright statement it may begin with.
+    several = text.contains("\n")
+    whole = F.when(several, text).otherwise(F.regexp_replace(text, STATEMENT, ""))
+    lines = _notice_lines(text)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
-                       text.alias("text"), F.split(text, "\n").alias("lines"))
-    units = rows.select("row", "doc_id", F.posexplode(
-        F.when(F.size("lines") > 1, F.concat(F.array("text"), F.col("lines")))
-        .otherwise(F.col("lines"))).alias("at", "unit"))
+                       F.when(several | (F.size(lines) > 1), F.concat(F.array(whole), lines))
+                       .otherwise(F.array(whole)).alias("units"))
+    units = rows.select("row", "doc_id", F.posexplode("units").alias("at", "unit"))
     found = (units.select("doc_id", "row", "at", canonical_text(F.col("unit")).alias("canonical"))
              .withColumn("digest", digest).drop("canonical").join(known, "digest", "left"))
     return (found.groupBy("row", "doc_id").agg(
