@@ -1,7 +1,7 @@
 """Language-model scores of whole texts with stupid backoff.
 
-All texts together are the training corpus. Tokens and token pairs are
-counted relationally: each batch of documents adds up its own, the sums meet by
+All texts together are the training corpus. Runs of up to three tokens
+are counted relationally: each batch of documents adds up its own, the sums meet by
 hash in one count table, and the table is joined back to what each batch has,
 so that a batch is scored from exactly the counts it needs. A document does
 not count for itself: it is scored by what the others hold.
@@ -22,9 +22,11 @@ from loomkit.llm.token_counts import MEMO_WORDS, SPACE, WORD
 from loomkit.llm.workers import kept_in_worker
 
 BACKOFF = 0.4
+ORDER = 3  # tokens in the longest runs that are counted
+ID_BITS = 21  # of each token in the code of a run, so that three fit in a long
 BATCH_BYTES = 12 << 20  # text in one batch of documents
 START = 1  # the id of the vocabulary's begin token stands before each text
-ALL = -1  # the count of all tokens
+ALL = 0  # the code for the count of all tokens
 COUNTS = "batch long, gram long, n long"
 SCORES = "doc_id long, n_tokens long, log_score double, mean_log_score double"
 
@@ -53,9 +55,14 @@ class WordIds(dict):
                 for w in words]
 
 
-def _pairs(ids: np.ndarray) -> np.ndarray:
-    """Codes of the pairs of neighbouring tokens, apart from those of tokens."""
-    return ((ids[:-1] + 1) << 32) | ids[1:]
+def _runs(ids: np.ndarray, length: int) -> np.ndarray:
+    """Codes of all runs of ``length`` neighbouring tokens; those of longer
+    runs are greater."""
+    n = max(0, len(ids) - length + 1)
+    codes = ids[:n] + 1
+    for k in range(1, length):
+        codes = (codes << ID_BITS) | (ids[k:k + n] + 1)
+    return codes
 
 
 def score_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id",
@@ -63,9 +70,10 @@ def score_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id",
     """Per document: doc_id, n_tokens, log_score (natural logarithm of its
     text's score) and mean_log_score (per token; null without tokens).
 
-    A token scores its share among what follows the token before it in all
-    other documents; if it never does there, ``BACKOFF`` times its share of
-    all tokens; if it is nowhere else, ``BACKOFF`` squared over their number.
+    A token scores its share among what follows the two tokens before it in
+    all other documents; if it never does there, ``BACKOFF`` times its share
+    among what follows the one before it; then ``BACKOFF`` times that of all
+    tokens, where a token that is nowhere else counts ``BACKOFF``.
     Null texts count as empty and score 0. Repeated rows are documents of
     their own."""
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -81,26 +89,35 @@ def score_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id",
 
     def count(table: pa.Table) -> pa.Table:
         ids = encode(table)
-        grams, n = np.unique(np.concatenate([*ids, *map(_pairs, ids)]), return_counts=True)
-        grams, n = np.append(grams, ALL), np.append(n, sum(map(len, ids)) - len(ids))
+        runs = [np.unique(np.concatenate([_runs(i, length) for i in ids]), return_counts=True)
+                for length in range(1, ORDER + 1)]
+        grams = np.concatenate([[ALL], *(codes for codes, _ in runs)])
+        n = np.concatenate([[sum(map(len, ids)) - len(ids)], *(times for _, times in runs)])
         return pa.table({"batch": np.full(len(n), table["batch"][0].as_py()), "gram": grams, "n": n})
 
     def score(table: pa.Table, counts: pa.Table) -> pa.Table:
-        counts = counts.sort_by("gram")
+        counts = counts.select(["gram", "n"]).sort_by("gram")
         grams, totals = counts["gram"].to_numpy(), counts["n"].to_numpy()
-        all_tokens = totals[0] if len(totals) else 0
+        all_tokens = totals[0] if len(totals) and grams[0] == ALL else 0
+        # Codes beyond the last one meet an end that equals none.
+        grams, totals = np.append(grams, np.iinfo(np.int64).max), np.append(totals, 0)
 
         def elsewhere(codes: np.ndarray) -> np.ndarray:
             """How often each code occurs in the other documents."""
             own, at, n = np.unique(codes, return_inverse=True, return_counts=True)
-            return (totals[np.searchsorted(grams, own)] - n)[at]
+            place = np.searchsorted(grams, own)
+            return np.where(grams[place] == own, totals[place] - n, 0)[at]
 
         scores, lengths = [], []
         for ids in encode(table):
-            tokens, pairs = elsewhere(ids), elsewhere(_pairs(ids))
+            runs = [_runs(ids, length) for length in range(1, ORDER + 1)]
+            seen = np.split(elsewhere(np.concatenate(runs)), np.cumsum([len(r) for r in runs])[:-1])
             others = max(1, all_tokens - len(ids) + 1)
-            alone = BACKOFF * np.where(tokens[1:] > 0, tokens[1:], BACKOFF) / others
-            share = np.where(pairs > 0, pairs / np.maximum(tokens[:-1], 1), alone)
+            share = np.where(seen[0] > 0, seen[0], BACKOFF)[1:] / others
+            for before, now in zip(seen, seen[1:]):
+                # The first tokens have too few before them for long runs.
+                tail = share[len(share) - len(now):]
+                tail[:] = np.where(now > 0, now / np.maximum(before[:len(now)], 1), BACKOFF * tail)
             scores.append(float(np.log(share).sum()))
             lengths.append(len(share))
         return pa.table([table["doc_id"], pa.array(lengths, pa.int64()), pa.array(scores, pa.float64()),
@@ -109,6 +126,7 @@ def score_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id",
 
     with steps_on_disk(docs.sparkSession):
         counted = dealt.groupBy("batch").applyInArrow(count, COUNTS).checkpoint()
-        totals = counted.groupBy("gram").agg(F.sum("n").alias("n"))
+        # What occurs once is in no other document.
+        totals = counted.groupBy("gram").agg(F.sum("n").alias("n")).filter("n > 1")
         needed = counted.select("batch", "gram").join(totals, "gram")
         return dealt.groupBy("batch").cogroup(needed.groupBy("batch")).applyInArrow(score, SCORES)
