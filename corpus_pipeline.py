@@ -26,11 +26,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: that with the smallest id.
-    Documents without any words are kept, and so are rows that repeat one id."""
-    groups = shingle_join.similarity_groups(docs.select("doc_id", "text"))
-    copies = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies: that with the smallest id.
+    Repeated rows are copies, too; different texts that share an id are not.
+    Documents without any words are kept."""
+    # Rows are numbered in a file, so that later reads see the same numbers.
+    path = scratch_path(spark, "numbered-documents")
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = (shingle_join.similarity_groups(rows.select("row_number", "text"), id_col="row_number")
+              .filter("n_shingles > 0").select(F.col("doc_id").alias("row_number"), "component_id"))
+    members = groups.join(rows.select("row_number", "doc_id"), "row_number")
+    order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row_number")
+    first = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_number")
+    copies = groups.join(first, "row_number", "left_anti").select("row_number")
+    return rows.join(copies, "row_number", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,6 +16,14 @@ def test_copies_go_and_secrets_are_masked(spark):
     assert {r.doc_id for r in P.pack(spark, kept, "").collect()} == {1, 3, 4}
 
 
+def test_repeated_rows_are_copies_and_shared_ids_are_not(spark):
+    other = " ".join(f"other{i}" for i in range(60))
+    rows = [(1, TEXT), (1, TEXT), (2, TEXT + " more"), (2, other), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in P.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(kept) == [(1, TEXT), (2, other), (5, None)]
+
+
 def test_run_packs_the_documents_that_pass(spark, small_dir):
     ids = {r.doc_id for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
     packed = {r.doc_id for r in P.run(spark, small_dir).select("doc_id").collect()}
