@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.llm import byte_bpe, licenses, lm_scores, packing, secret_scan, shingle_join
-from loomkit.llm import token_counts, toxicity
+from loomkit.llm import sharding, token_counts, toxicity
 from loomkit.llm import near_vectors as lattice
 from loomkit.llm import top_products as top_k
 from loomkit.llm.workers import tokenizer_file
@@ -86,3 +86,15 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their
     five-word shingles."""
     return shingle_join.similarity_groups(read_table(spark, folder, "documents"))
+
+
+def sharded_documents(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
+    """The shard and slot of every document, with the size and digest of its
+    text. Shards hold equally many rows; adding a shard deals all rows anew."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"))
+    return sharding.assign_shards(docs, shards).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
