@@ -113,15 +113,18 @@ def build_manifest(rows: DataFrame, group_col: str = "lang", id_col: str = "doc_
     leaves are numbered and hashed in blocks of equal size. Without rows the
     manifest is empty."""
     ensure_checkpoint_dir(rows.sparkSession)
+    # Other columns may be named like those used here.
+    kept = {f"kept_{i}": name for i, name in enumerate(keep)}
     # In a struct, nulls equal each other.
     leaves = rows.select(F.struct(F.col(group_col).alias("name")).alias("tree"),
-                         F.col(id_col).alias("id"), F.col("leaf").alias("digest"), *keep).checkpoint()
+                         F.col(id_col).alias("id"), F.col("leaf").alias("digest"),
+                         *(F.col(name).alias(k) for k, name in kept.items())).checkpoint()
     numbered = with_row_number(leaves, ["tree", "id", "digest"], "number")
     groups = with_row_number(numbered.groupBy("tree").agg(F.count("*").alias("size"), F.min("number").alias("first")),
                              ["tree"], "group").checkpoint()
     largest, n_groups = groups.agg(F.coalesce(F.max("size"), F.lit(0)), F.count("*")).first()
     placed = numbered.join(broadcast_if_small(groups.select("tree", "size", "first")), "tree").select(
-        "tree", "size", (F.col("number") - F.col("first")).alias("position"), "digest", "id", *keep)
+        "tree", "size", (F.col("number") - F.col("first")).alias("position"), "digest", "id", *kept)
     trees = _grow(placed, largest)
     subroots = trees[-1].select("tree", _top().alias("digest")).join(groups, "tree").select(
         F.lit(0).alias("tree"), F.lit(n_groups).cast("long").alias("size"),
@@ -135,7 +138,7 @@ def build_manifest(rows: DataFrame, group_col: str = "lang", id_col: str = "doc_
     return _proofs(trees, above).select(
         F.col("member.id").alias(id_col), F.col("tree.name").alias(group_col),
         F.col("member.digest").alias("leaf"), "member.position", "group_size", "group_position",
-        "subroot", "root", "siblings", *(F.col("member")[c].alias(c) for c in keep))
+        "subroot", "root", "siblings", *(F.col("member")[k].alias(name) for k, name in kept.items()))
 
 
 def folded_root(leaf: Column) -> Column:
