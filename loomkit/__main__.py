@@ -5,7 +5,7 @@
     python -m loomkit recommend --ratings rating_lines.parquet --out OUT [--strict]
 
 Inputs are Parquet tables or folders of text files (``--text``); every job
-refuses an output folder that already exists.
+but the download of data files refuses an output folder that already exists.
 """
 
 from __future__ import annotations
@@ -91,6 +91,12 @@ def main(argv: list[str] | None = None) -> None:
     h.add_argument("--suffix", default=link_jobs.DATA_SUFFIX)
     h.add_argument("--out", required=True)
 
+    d = sub.add_parser("download-data-files", help="fetch listed data files that are missing")
+    d.add_argument("--pages", required=True)
+    d.add_argument("--fetched", required=True, help="Parquet table of earlier downloads")
+    d.add_argument("--tasks", type=int, default=link_jobs.TASKS, help="downloads at a time")
+    d.add_argument("--out", required=True, help="folder of the files; may hold earlier ones")
+
     k = sub.add_parser("cluster-posts", help="word vectors, clusters and silhouette of posts")
     k.add_argument("--tweets", required=True, help="Parquet table with row_id and text")
     k.add_argument("--stop-lists", required=True)
@@ -125,6 +131,10 @@ def main(argv: list[str] | None = None) -> None:
                                                args.out)
     elif args.job == "harvest-links":
         link_jobs.run_harvest_links(spark.read.parquet(args.pages), args.out, args.suffix)
+    elif args.job == "download-data-files":
+        report = link_jobs.run_download_data_files(
+            spark.read.parquet(args.pages), spark.read.parquet(args.fetched), args.out, tasks=args.tasks)
+        report.filter("error IS NOT NULL").select("href", "error").show(100, truncate=False)
     elif args.job == "cluster-posts":
         cluster_jobs.run_tweet_clustering(spark.read.parquet(args.tweets),
                                           spark.read.parquet(args.stop_lists), args.out, k=args.k)

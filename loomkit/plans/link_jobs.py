@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.operators import links as L
-from loomkit.session import ensure_checkpoint_dir
+from loomkit.operators.downloads import TASKS, download_files, http_chunks
 from loomkit.sources.files import require_absent
 from loomkit.sources.tables import read_table
 
@@ -66,46 +65,14 @@ def new_links_to_fetch(spark: SparkSession, folder: str) -> DataFrame:
     return L.links_to_fetch(snaps, read_table(spark, folder, "fetched_files"), DATA_SUFFIX)
 
 
-DOWNLOAD_RECORD_SCHEMA = ("file_name string, url string, fetched_at timestamp, "
-                          "size_bytes bigint, md5 string")
-
-
-FETCH_BATCH = 1000  # links per commit of download records
-FETCH_TASKS = 16
-
-
-def run_fetch_links(to_fetch: DataFrame, fetch: Callable[[str, str], tuple[int, str] | None],
-                    records_dir: str, batch_links: int = FETCH_BATCH) -> DataFrame:
-    """Download links in parallel and append one record per attempt to the
-    download-record table at ``records_dir``.
-
-    ``fetch(url, file_name)`` stores one file and returns ``(size, md5)``; None
-    or an exception makes a failed record. Records are committed after about
-    every ``batch_links`` links, so a run that recomputes ``links_to_fetch``
-    against them after a stop repeats at most one such batch.
-    """
-
-    def attempt(batches):
-        for pdf in batches:
-            now = pd.Timestamp.now(tz="UTC")
-            out = []
-            for url, name in zip(pdf["href"], pdf["file_name"]):
-                try:
-                    size, md5 = fetch(url, name) or (None, None)
-                except Exception:  # the record says that this link failed
-                    size, md5 = None, None
-                out.append((name, url, now, size, md5))
-            yield pd.DataFrame(out, columns=["file_name", "url", "fetched_at",
-                                             "size_bytes", "md5"])
-
-    ensure_checkpoint_dir(to_fetch.sparkSession)
-    links = to_fetch.select("href", "file_name").checkpoint()
-    batches = max(1, -(-links.count() // batch_links))
-    for batch in range(batches):
-        (links.filter(F.pmod(F.xxhash64("href"), F.lit(batches)) == batch)
-         .repartition(FETCH_TASKS, "href").mapInPandas(attempt, DOWNLOAD_RECORD_SCHEMA)
-         .write.mode("append").parquet(records_dir))
-    return to_fetch.sparkSession.read.parquet(records_dir)
+def run_download_data_files(pages: DataFrame, fetched: DataFrame, out_dir: str,
+                            fetch: Callable[[str], Iterable[bytes]] = http_chunks,
+                            tasks: int = TASKS) -> DataFrame:
+    """Download the data files that the newest snapshots of ``pages`` list and
+    that neither ``fetched`` nor ``out_dir`` has yet, and report each link's outcome.
+    The same folder serves later runs (see ``download_files``)."""
+    links = L.links_to_fetch(L.latest_snapshots(pages), fetched, DATA_SUFFIX)
+    return download_files(links, fetch, out_dir, tasks)
 
 
 _LINKS_CTE = r"""

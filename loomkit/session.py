@@ -60,7 +60,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at shared storage "
             "so that written intermediates survive executor loss")
     path = tempfile.mkdtemp(prefix="loomkit-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir() or path
 

@@ -10,9 +10,11 @@ verbatim; fields after the third are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomkit.sources.tables import read_numbered_lines
+
 ITEM_PATTERN = r"^[+-]?[0-9]+\z"
 RATING_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 CONTROL_OR_SPACE = r"[\x00-\x20]"
@@ -92,37 +94,24 @@ def require_all_valid(lines: DataFrame) -> None:
     bad = quarantine_rating_lines(lines).limit(1).collect()
     if bad:
         r = bad[0]
-        line_no = _place_in_file(lines, r) if r["line_no"] is None else r["line_no"]
         raise MalformedRatingLine(
-            f"malformed rating line {r['file_name']}:{line_no} "
+            f"malformed rating line {r['file_name']}:{r['line_no']} "
             f"({r['reason']}): {r['line']!r}")
 
 
-def _place_in_file(lines: DataFrame, bad: Row) -> int:
-    """Number (from 1) of the first line equal to ``bad`` in its text file.
-    Spark reads the parts of one file in their order there."""
-    numbered = (lines.filter(F.col("file_name") == bad["file_name"])
-                .select("line", F.monotonically_increasing_id().alias("at")))
-    first = numbered.filter(F.col("line") == bad["line"]).agg(F.min("at")).first()[0]
-    return numbered.filter(F.col("at") <= first).count()
-
-
-def read_rating_lines(spark, path: str, text: bool = False) -> DataFrame:
-    """Raw rating lines as ``file_name, line_no, line``.
-
-    ``text=True`` reads headerless text files (one rating per line; the
-    text reader keeps no line numbers, so ``line_no`` is null, and the strict
-    loader counts lines up to the one it reports); otherwise
-    ``path`` is a Parquet table with those columns."""
-    if not text:
-        return spark.read.parquet(path).select("file_name", "line_no", "line")
-    return spark.read.text(path).select(F.input_file_name().alias("file_name"),
-                                        F.lit(None).cast("long").alias("line_no"),
-                                        F.col("value").alias("line"))
+def read_rating_lines(spark: SparkSession, path: str, text: bool = False) -> DataFrame:
+    """Raw rating lines as ``file_name, line_no, line``, from a folder of
+    headerless text files (``text=True``) or a Parquet table with those columns."""
+    if text:
+        return read_numbered_lines(spark, path)
+    return spark.read.parquet(path).select("file_name", "line_no", "line")
 
 
-def read_ratings(spark, path: str, text: bool = True) -> DataFrame:
+def read_ratings(spark: SparkSession, path: str, text: bool = True, strict: bool = False) -> DataFrame:
     """Typed ``user_id, item_id, rating`` of the well-formed lines of rating
-    files; malformed lines are left out (see ``quarantine_rating_lines``)."""
-    return parse_rating_lines(read_rating_lines(spark, path, text)).select(
-        "user_id", "item_id", "rating")
+    files. Malformed lines are left out (see ``quarantine_rating_lines``); a
+    ``strict`` load fails on them, naming the file and line of one."""
+    lines = read_rating_lines(spark, path, text)
+    if strict:
+        require_all_valid(lines)
+    return parse_rating_lines(lines, keep=())

@@ -26,8 +26,9 @@ def write_scores(scores: DataFrame, path: str) -> None:
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
-    """Read score lines back into ``user_id, item_id, score``."""
-    lines = spark.read.text(path)
+    """Read score lines back into ``user_id, item_id, score``. Only line feeds end a
+    line, as a user id may hold carriage returns."""
+    lines = spark.read.option("lineSep", "\n").text(path)
     return lines.select(
         F.regexp_extract("value", SCORE_LINE_PATTERN, 1).alias("user_id"),
         F.regexp_extract("value", SCORE_LINE_PATTERN, 2).cast("bigint").alias("item_id"),

@@ -1,11 +1,14 @@
 """Link harvesting and download bookkeeping on hand-made pages."""
 
 import datetime
+import hashlib
+import os
 
 import pytest
 
 from loomkit.functions.links import escape_regex, href_pattern
 from loomkit.operators import links as L
+from loomkit.operators.downloads import download_files, http_chunks
 from loomkit.plans import link_jobs
 
 # made-up page bodies for the tests
@@ -78,23 +81,66 @@ def test_links_to_fetch(spark):
     assert got == ["http://x.org/b/r.csv.gz", "https://x.org/a/l.csv.gz"]
 
 
-def test_fetch_records_let_a_restart_skip_done_links(spark):
-    from loomkit.plans.link_jobs import run_fetch_links
-    from loomkit.session import scratch_path
-    todo = L.link_manifest(spark.createDataFrame([("http://h/a.csv.gz",), ("http://h/b.csv.gz",)],
-                                                 "href string"))
-    records = scratch_path(spark, "fetch-records")
+def _links(spark, *hrefs):
+    return L.link_manifest(spark.createDataFrame([(h,) for h in hrefs], "href string"))
+
 
-    def flaky_fetch(url, name):
-        # made-up download: only link a succeeds on the first attempt
-        return (10, "0" * 32) if url.endswith("a.csv.gz") else None
+def _made_up_fetch(log, fail=(), stop=()):
+    """A download without a network that notes each link it is asked for."""
+    def fetch(href):
+        with open(log, "a") as f:
+            f.write(href + "\n")
+        yield href[:4].encode()
+        if href in fail:
+            raise OSError("connection lost")
+        if href in stop:
+            os._exit(1)  # as if the machine went down in the middle of a file
+        yield href[4:].encode()
+    return fetch
 
-    got = run_fetch_links(todo, flaky_fetch, records)
-    assert sorted((r.url, r.size_bytes) for r in got.collect()) == \
-        [("http://h/a.csv.gz", 10), ("http://h/b.csv.gz", None)]
-    pages = _pages(spark, [(1, '<a href="http://h/a.csv.gz"><a href="http://h/b.csv.gz">')])
-    left = [r.href for r in L.links_to_fetch(pages, spark.read.parquet(records)).collect()]
-    assert left == ["http://h/b.csv.gz"]
+
+def test_downloads_go_on_after_failures_and_stops(spark, tmp_path):
+    hrefs = [f"http://h/{i}.csv.gz" for i in range(12)]
+    # Both are saved as _h_a_b.csv.gz.
+    hrefs += ["http://h/a/b.csv.gz", "http://h/a_b.csv.gz"]
+    log, out = str(tmp_path / "log"), str(tmp_path / "data")
+    todo = _links(spark, *hrefs)
+    with pytest.raises(Exception):
+        download_files(todo, _made_up_fetch(log, stop=hrefs[7:8]), out, tasks=2)
+    stored = [f for f in (tmp_path / "data" / "files").rglob("*") if f.is_file()]
+    before = open(log).read().split()
+    assert stored and hrefs[7] in before
+    done = {f.read_text() for f in stored}
+    assert done <= set(hrefs) - {hrefs[7]}
+
+    first = {r.href: r for r in download_files(todo, _made_up_fetch(log, fail=hrefs[7:8]), out, 2).collect()}
+    again = open(log).read().split()[len(before):]
+    assert not done & set(again) and len(again) == len(set(again)) == len(hrefs) - len(done)
+    assert first[hrefs[7]].size_bytes is None and "connection lost" in first[hrefs[7]].error
+
+    last = download_files(todo, _made_up_fetch(log), out, 2).collect()
+    assert open(log).read().split()[len(before) + len(again):] == hrefs[7:8]
+    assert {r.href for r in last} == set(hrefs) and len(last) == len(hrefs)
+    for r in last:
+        assert (r.size_bytes, r.md5, r.error) == (len(r.href), hashlib.md5(r.href.encode()).hexdigest(), None)
+        assert open(r.path).read() == r.href and r.path.endswith(r.file_name)
+
+
+def test_download_job_reads_urls(spark, tmp_path):
+    source = tmp_path / "x.csv.gz"
+    source.write_bytes(b"x" * 3_000_000)
+    got = download_files(_links(spark, source.as_uri(), "file:///absent.csv.gz"), http_chunks, str(tmp_path / "d"))
+    assert sorted((r.size_bytes or 0, r.error is None) for r in got.collect()) == [(0, False), (3_000_000, True)]
+
+
+def test_download_job_takes_missing_files_only(spark, tmp_path):
+    at = datetime.datetime(2026, 3, 1)
+    pages = spark.createDataFrame([(1, "u", at, 200, '<a href="http://h/a.csv.gz"> <a href="http://h/b.csv.gz">')],
+                                  "page_id long, url string, fetched_at timestamp, status int, html string")
+    fetched = spark.createDataFrame([("http://h/a.csv.gz", 5)], "url string, size_bytes long")
+    got = link_jobs.run_download_data_files(pages, fetched, str(tmp_path / "d"),
+                                            _made_up_fetch(str(tmp_path / "log")))
+    assert [(r.href, r.file_name) for r in got.collect()] == [("http://h/b.csv.gz", "_h_b.csv.gz")]
 
 
 def test_read_csv_text_by_position(spark):
@@ -112,34 +158,6 @@ def test_read_csv_text_by_position(spark):
     assert quoted[3] == 'say "hi" now'
 
 
-def test_fetch_commits_batches_before_a_stop(spark, tmp_path):
-    from loomkit.plans.link_jobs import run_fetch_links
-    todo = L.link_manifest(spark.createDataFrame(
-        [(f"http://h/{i}.csv.gz",) for i in range(20)], "href string"))
-    records = str(tmp_path / "records")
-
-    def stopped_fetch(url, name):
-        # made-up download that ends its process at one of the links
-        if url.endswith("/7.csv.gz"):
-            raise SystemExit("stopped")
-        return 10, "0" * 32
-
-    with pytest.raises(Exception):
-        run_fetch_links(todo, stopped_fetch, records, batch_links=2)
-    done = {r.url for r in spark.read.parquet(records).collect()}
-    assert done and "http://h/7.csv.gz" not in done
-
-
-def test_failing_fetch_becomes_a_failed_record(spark, tmp_path):
-    from loomkit.plans.link_jobs import run_fetch_links
-    todo = L.link_manifest(spark.createDataFrame([("http://h/a.csv.gz",)], "href string"))
-
-    def broken_fetch(url, name):  # made-up download without a connection
-        raise OSError("no route")
-
-    assert [r.size_bytes for r in run_fetch_links(todo, broken_fetch, str(tmp_path / "r")).collect()] == [None]
-
-
 def test_null_is_an_empty_csv_field(spark, tmp_path):
     from loomkit.sources.tweets_csv import write_posts_csv
     rows = spark.createDataFrame([(None, "", 'a "b"')], "x string, y string, z string")

@@ -167,13 +167,46 @@ def test_read_rating_text_files(spark):
     assert got == [("7", 1, 4.5), ("8", 3, 2.0)]
 
 
-def test_strict_load_of_text_files_names_the_line(spark):
-    path = scratch_path(spark, "rating-text")
-    # made-up rating file whose last line is short
-    spark.createDataFrame([("7,1,4.5",), ("7,2,4",), ("8,3,2",), ("8,2",)],
-                          "value string").coalesce(1).write.text(path)
-    with pytest.raises(RL.MalformedRatingLine, match=r"\.txt:4 "):
-        RL.require_all_valid(RL.read_rating_lines(spark, path, text=True))
+# Made-up rating files with every way to end a line, blank lines and a short one.
+FILES = {"a.csv": b"1,2,3\r\n\r\n4,5,1\rx\n\n7,1,2", "b.csv": b"", "c.csv": b"\n",
+         "d.csv": "é,1,2\n".encode() * 3000 + b"8,2\n"}
+
+
+@pytest.mark.parametrize("split_bytes", ["7", "1000", "134217728"])
+def test_lines_keep_their_numbers_however_files_are_split(spark, tmp_path, split_bytes):
+    for name, content in FILES.items():
+        (tmp_path / name).write_bytes(content)
+    if split_bytes == "7":
+        (tmp_path / "d.csv").write_bytes(b"8,2\n" * 9)
+    conf = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        rows = RL.read_rating_lines(spark, str(tmp_path), text=True).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    got = sorted((r.file_name.rsplit("/")[-1], r.line_no, r.line) for r in rows)
+    want = []
+    for file in sorted(tmp_path.iterdir()):
+        text = file.read_bytes().decode().replace("\r\n", "\n").replace("\r", "\n")
+        lines = text.removesuffix("\n").split("\n") if text else []
+        want += [(file.name, i, line) for i, line in enumerate(lines, 1)]
+    assert got == want
+
+
+def test_strict_load_of_text_files_names_the_line(spark, tmp_path):
+    (tmp_path / "d.csv").write_bytes(FILES["d.csv"])
+    with pytest.raises(RL.MalformedRatingLine, match=r"d\.csv:3001 "):
+        RL.read_ratings(spark, str(tmp_path), strict=True)
+    assert RL.read_ratings(spark, str(tmp_path)).count() == 3000
+
+
+def test_score_file_keeps_carriage_returns(spark, tmp_path):
+    scores = spark.createDataFrame([("a\rb", 5, 3.0)], "user_id string, item_id bigint, score double")
+    write_scores(scores, str(tmp_path / "scores"))
+    assert [tuple(r) for r in read_scores(spark, str(tmp_path / "scores")).collect()] == [("a\rb", 5, 3.0)]
 
 
 @pytest.mark.parametrize("broadcast_cells", [R.BROADCAST_MATRIX_CELLS, 0])
