@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loomkit.functions.links import flat_file_name, hrefs
 from loomkit.operators.dedup import first_per_key
+from loomkit.operators.indexing import with_row_number
 
 
 def extract_links(pages: DataFrame, suffix: str = ".csv.gz", html_col: str = "html",
@@ -23,11 +24,35 @@ def link_manifest(links: DataFrame, url_col: str = "href") -> DataFrame:
     return links.withColumn("file_name", flat_file_name(url_col))
 
 
+def _snapshots(pages: DataFrame) -> DataFrame:
+    """Successful fetches: status 200 with a body."""
+    return pages.filter((F.col("status") == 200) & F.col("html").isNotNull()) \
+        .select("page_id", "url", "fetched_at", "html")
+
+
+def link_changes(pages: DataFrame, suffix: str = ".csv.gz") -> DataFrame:
+    """``page_id, url, href, change`` for every link that one successful fetch of
+    a url has and the fetch before it has not (``added``), or the other way
+    round (``removed``). Repeats and order of links within a page do not count.
+
+    Snapshots are numbered in one global order and joined to the number before,
+    so a url that is fetched all day spreads over many tasks."""
+    links = _snapshots(pages).select("url", "fetched_at", "page_id",
+                                     F.array_distinct(hrefs("html", suffix)).alias("links"))
+    numbered = with_row_number(links, ["url", "fetched_at", "page_id"], "n")
+    before = numbered.select("url", (F.col("n") + 1).alias("n"), F.col("links").alias("earlier"))
+    tagged = lambda found, change: F.transform(
+        found, lambda href: F.struct(href.alias("href"), F.lit(change).alias("change")))
+    changes = F.concat(tagged(F.array_except("links", "earlier"), "added"),
+                       tagged(F.array_except("earlier", "links"), "removed"))
+    return (numbered.join(before, ["url", "n"]).select("page_id", "url", F.explode(changes).alias("c"))
+            .select("page_id", "url", "c.href", "c.change"))
+
+
 def latest_snapshots(pages: DataFrame) -> DataFrame:
     """Newest successful fetch (status 200 with a body) of each url; ties
     go to the larger page_id."""
-    ok = pages.filter((F.col("status") == 200) & F.col("html").isNotNull()) \
-        .select("page_id", "url", "fetched_at", "html")
+    ok = _snapshots(pages)
     return first_per_key(ok, ["url"], ["fetched_at", "page_id"], latest=True)
 
 

@@ -99,10 +99,11 @@ def item_pairs(ratings: DataFrame) -> DataFrame:
 def item_cooccurrence(ratings: DataFrame) -> DataFrame:
     """Symmetric co-occurrence counts without a diagonal:
     ``item_id, other_id, cnt``."""
-    return _cooccurrence(user_item_counts(ratings))
+    return cooccurrence_from_counts(user_item_counts(ratings))
 
 
-def _cooccurrence(ui: DataFrame) -> DataFrame:
+def cooccurrence_from_counts(ui: DataFrame) -> DataFrame:
+    """As ``item_cooccurrence``, from ``user_id, item_id, m``."""
     half = _half_pairs(ui).groupBy("i", "j").agg(F.sum("w").alias("cnt"))
     return _mirror(half, "i", "j", ["cnt"])
 
@@ -248,7 +249,7 @@ def _products(ui: DataFrame, cooc: DataFrame | None, users: DataFrame | None,
                                              (F.col("w") * F.col("mvi")).alias("p")))
     if cooc is None:
         ensure_checkpoint_dir(ui.sparkSession)
-        cooc = _cooccurrence(ui).checkpoint()
+        cooc = cooccurrence_from_counts(ui).checkpoint()
     c = cooc.select(F.col("other_id").alias("j"), "item_id", "cnt")
     v = vec.select("user_id", F.col("item_id").alias("j"), "r")
     product = (F.col("r") * F.col("cnt")).alias("p")

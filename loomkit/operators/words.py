@@ -123,3 +123,35 @@ def common_words_all_pairs(counts: DataFrame, k: int = 20,
                      F.least("cnt_a", "cnt_b").alias("cnt")))
     top = top_k_per_group(pairs, ["corpus_a", "corpus_b"], k)
     return top.select("corpus_a", "corpus_b", F.col("rank").cast("int"), "word", "cnt")
+
+
+def _with_later(df: DataFrame, sorted_array: str) -> DataFrame:
+    """``first`` and ``second`` for every two elements of an array, in order."""
+    return (df.select(sorted_array, F.posexplode(sorted_array).alias("_at", "first"))
+            .select("first", F.explode(F.slice(sorted_array, F.col("_at") + 2, F.size(sorted_array)))
+                    .alias("second")))
+
+
+def vocabulary_overlap(counts: DataFrame, groups: DataFrame, group_col: str = "corpus") -> DataFrame:
+    """How alike every two groups are: ``corpus_a, corpus_b`` (in code-point
+    order), ``shared_words`` and ``similarity``, the sum over shared words of the
+    smaller share that the word has of its group's ``counts``: 0 without shared
+    words, 1 for equal shares, whatever the sizes.
+
+    ``groups`` names all groups, those without any counted word included. A word
+    is gathered with the groups that have it, one entry each, and sums start
+    before the shuffle, so only one row per pair and task is moved."""
+    total = counts.groupBy(group_col).agg(F.sum("cnt").alias("total"))
+    shares = counts.join(broadcast_if_small(total), group_col)
+    holders = shares.groupBy("word").agg(F.sort_array(F.collect_list(F.struct(
+        F.col(group_col).alias("name"), (F.col("cnt") / F.col("total")).alias("share")))).alias("holders"))
+    found = (_with_later(holders, "holders")
+             .groupBy(F.col("first.name").alias("corpus_a"), F.col("second.name").alias("corpus_b"))
+             .agg(F.count("*").alias("shared_words"),
+                  F.sum(F.least("first.share", "second.share")).alias("similarity")))
+    names = groups.agg(F.sort_array(F.collect_set(group_col)).alias("names"))
+    pairs = _with_later(names, "names").toDF("corpus_a", "corpus_b")
+    # Rounding must not lift equal corpora above 1.
+    return pairs.join(found, ["corpus_a", "corpus_b"], "left").select(
+        "corpus_a", "corpus_b", F.coalesce("shared_words", F.lit(0)).alias("shared_words"),
+        F.least(F.coalesce("similarity", F.lit(0.0)), F.lit(1.0)).alias("similarity"))

@@ -54,6 +54,11 @@ def latest_page_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return L.latest_snapshots(_pages(spark, folder))
 
 
+def page_link_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Data-file links that came or went between fetches of a page."""
+    return L.link_changes(_pages(spark, folder), DATA_SUFFIX)
+
+
 def latest_downloads(spark: SparkSession, folder: str) -> DataFrame:
     return L.latest_downloads(read_table(spark, folder, "fetched_files"))
 
@@ -128,3 +133,17 @@ SELECT href, replace(substring(href, 7), '/', '_') AS file_name FROM links
 WHERE (starts_with(href, 'http://') OR starts_with(href, 'https://'))
   AND href NOT IN (SELECT url FROM fetched_files WHERE size_bytes IS NOT NULL)
 """
+
+PAGE_LINK_CHANGES_SQL = r"""
+WITH snaps AS (
+  SELECT page_id, url, list_distinct(regexp_extract_all(html, 'href="([^"]*\.csv\.gz)"', 1)) AS links,
+         lag(page_id) OVER w AS earlier
+  FROM web_pages WHERE status = 200 AND html IS NOT NULL
+  WINDOW w AS (PARTITION BY url ORDER BY fetched_at, page_id)),
+links AS (SELECT page_id, unnest(links) AS href FROM snaps)
+SELECT s.page_id, s.url, l.href, 'added' AS change FROM snaps s JOIN links l ON l.page_id = s.page_id
+WHERE s.earlier IS NOT NULL AND (s.earlier, l.href) NOT IN (SELECT (page_id, href) FROM links)
+UNION ALL
+SELECT s.page_id, s.url, l.href, 'removed' FROM snaps s JOIN links l ON l.page_id = s.earlier
+WHERE (s.page_id, l.href) NOT IN (SELECT (page_id, href) FROM links)
+"""

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.operators import recommend as R
-from loomkit.session import scratch_path
+from loomkit.session import broadcast_if_small, ensure_checkpoint_dir, scratch_path
 from loomkit.sources import ratings as RL
 from loomkit.sources.files import require_absent
 from loomkit.sources.scores import read_scores, write_scores
 from loomkit.sources.tables import read_table
 
 TOP_ITEMS = 10
+SAME_SCORE = 1e-9  # scores that differ by less, relatively, are equal
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,3 +290,79 @@ SELECT user_id, count(*) AS lines, count(DISTINCT item_id) AS items,
        count(DISTINCT file_name) AS files
 FROM valid GROUP BY user_id
 """
+
+
+# --- how good the recommendations are ---------------------------------------
+
+def holdout_ranks(ratings: DataFrame) -> DataFrame:
+    """``user_id, item_id, rank``: where the item that each user rated last would
+    stand among the user's recommendations if all ratings of it by that user were
+    unknown; null where it has no score. Users with a single item are left out.
+
+    ``ratings`` has ``file_name`` and ``line_no``, which say what came last. No list
+    of recommendations is sorted: the hidden items are scored first, one matrix
+    cell per known rating, and then each user's better items are counted."""
+    spark = ratings.sparkSession
+    hidden = (ratings.groupBy("user_id")
+              .agg(F.max(F.struct("file_name", "line_no", "item_id")).alias("last"),
+                   F.min("item_id").alias("least"), F.max("item_id").alias("greatest"))
+              .filter("least < greatest").select("user_id", F.col("last.item_id").alias("item_id")))
+    ensure_checkpoint_dir(spark)
+    hidden = hidden.checkpoint()
+    known = (R.user_item_counts(ratings.select("user_id", "item_id", "rating"))
+             .join(hidden, ["user_id", "item_id"], "left_anti").checkpoint())
+    matrix = R.cooccurrence_from_counts(known).checkpoint()
+
+    cells = broadcast_if_small(matrix, R.BROADCAST_MATRIX_CELLS)
+    hidden_scores = (known.select("user_id", F.col("item_id").alias("other_id"), "r").join(hidden, "user_id")
+                     .join(cells, ["item_id", "other_id"])
+                     .groupBy("user_id", "item_id").agg(F.sum(F.col("r") * F.col("cnt")).alias("hidden_score")))
+    near = F.abs(F.col("score") - F.col("hidden_score")) <= SAME_SCORE * F.abs("hidden_score")
+    better = F.when(near, F.col("item_id") < F.col("hidden_item")).otherwise(F.col("score") > F.col("hidden_score"))
+    ranks = (R.recommend_from_counts(known, include_zero=False, cooc=matrix)
+             .join(hidden_scores.withColumnRenamed("item_id", "hidden_item"), "user_id")
+             .groupBy("user_id").agg((F.count_if(better & (F.col("item_id") != F.col("hidden_item"))) + 1).alias("rank")))
+    return hidden.join(ranks, "user_id", "left").select("user_id", "item_id", "rank")
+
+
+def top_share(ranks: DataFrame, k: int = TOP_ITEMS) -> DataFrame:
+    """``users`` tested, and the ``share`` whose hidden item ranks in the top ``k``."""
+    hits = F.count_if(F.col("rank") <= k)
+    return ranks.agg(F.count("*").alias("users"), F.try_divide(hits, F.count("*")).alias("share"))
+
+
+def recommender_holdout_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """The rank of every user's hidden last item."""
+    return holdout_ranks(_ratings(spark, folder))
+
+
+def run_recommender_test(lines: DataFrame, out_dir: str, k: int = TOP_ITEMS) -> float | None:
+    """Test the recommender on raw rating lines: writes ``ranks/`` and
+    ``top_share/`` under a new folder and returns the share of tested users
+    whose hidden item is among the first ``k``; None without such users."""
+    require_absent(lines.sparkSession, out_dir)
+    holdout_ranks(RL.parse_rating_lines(lines)).write.parquet(f"{out_dir}/ranks")
+    share = top_share(lines.sparkSession.read.parquet(f"{out_dir}/ranks"), k)
+    share.write.parquet(f"{out_dir}/top_share")
+    return share.first()["share"]
+
+
+RECOMMENDER_HOLDOUT_RANKS_SQL = "WITH" + _VALID_CTE + f""",
+hidden AS (SELECT user_id, item_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY file_name DESC, line_no DESC) AS back
+    FROM valid)
+  WHERE back = 1 AND user_id IN (SELECT user_id FROM valid GROUP BY 1 HAVING count(DISTINCT item_id) > 1)),
+m AS (SELECT user_id, item_id, count(*) AS m, max(rating) AS r FROM valid
+      WHERE (user_id, item_id) NOT IN (SELECT (user_id, item_id) FROM hidden) GROUP BY 1, 2),
+c AS (SELECT a.item_id, b.item_id AS other_id, sum(a.m * b.m) AS cnt
+      FROM m a JOIN m b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY 1, 2),
+s AS (SELECT m.user_id, c.item_id, sum(m.r * c.cnt) AS score
+      FROM m JOIN c ON c.other_id = m.item_id
+      WHERE (m.user_id, c.item_id) NOT IN (SELECT (user_id, item_id) FROM m) GROUP BY 1, 2)
+SELECT h.user_id, h.item_id,
+       CASE WHEN own.score IS NOT NULL THEN 1 + (
+         SELECT count(*) FROM s WHERE s.user_id = h.user_id AND s.item_id <> h.item_id
+           AND CASE WHEN abs(s.score - own.score) <= {SAME_SCORE} * abs(own.score) THEN s.item_id < h.item_id
+                    ELSE s.score > own.score END) END AS rank
+FROM hidden h LEFT JOIN s own ON own.user_id = h.user_id AND own.item_id = h.item_id
+"""

@@ -236,6 +236,24 @@ SELECT corpus_a, corpus_b, rank, word, cnt FROM (
 """
 
 
+def corpus_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """How alike every two corpora are over their whole vocabulary."""
+    return W.vocabulary_overlap(_corpus_counts(spark, folder), _lines(spark, folder).select("corpus"))
+
+
+CORPUS_SIMILARITY_SQL = "WITH" + _WORDS_CTE + """
+, names AS (SELECT DISTINCT corpus FROM corpus_lines),
+shares AS (SELECT corpus, word, cnt / sum(cnt) OVER (PARTITION BY corpus) AS share FROM counts),
+found AS (SELECT a.corpus AS corpus_a, b.corpus AS corpus_b, count(*) AS shared_words,
+                 sum(least(a.share, b.share)) AS similarity
+          FROM shares a JOIN shares b ON a.word = b.word AND a.corpus < b.corpus GROUP BY 1, 2)
+SELECT a.corpus AS corpus_a, b.corpus AS corpus_b, coalesce(shared_words, 0) AS shared_words,
+       coalesce(similarity, 0.0) AS similarity
+FROM names a JOIN names b ON a.corpus < b.corpus
+LEFT JOIN found ON corpus_a = a.corpus AND corpus_b = b.corpus
+"""
+
+
 # --- approximate ------------------------------------------------------------
 
 def approx_distinct_words_per_corpus(spark: SparkSession, folder: str) -> DataFrame:
