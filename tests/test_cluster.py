@@ -279,3 +279,14 @@ def test_sweep_reports_every_k(spark, small_dir):
     assert [r.k for r in rows] == [2, 6]
     assert all(r.clusters <= r.k and -1 <= r.silhouette <= 1 for r in rows)
     assert rows[1].cost < rows[0].cost
+
+
+def test_fixed_rounds_clustering_of_posts_matches_numpy(spark, small_dir):
+    rows = cluster_jobs.tweet_clustering_fixed_rounds(spark, small_dir).collect()
+    vectors = cluster_jobs.doc_vectors_from_word_table(spark, small_dir).orderBy("row_id").collect()
+    ids, x = [r.row_id for r in vectors], np.array([r.vector for r in vectors])
+    labels = _brute_fixed_rounds(ids, x, cluster_jobs.K, cluster_jobs.MAX_ITER)[0]
+    assert {r.cluster: r.size for r in rows} == {c: (labels == c).sum() for c in set(labels.tolist())}
+    for r in rows:
+        assert np.allclose(r.center, x[labels == r.cluster].mean(axis=0))
+        assert r.silhouette == pytest.approx(_brute_silhouette(x, labels), abs=1e-9)

@@ -292,3 +292,48 @@ def test_matrix_job_writes_one_line_per_item(spark):
         "101\t102,1", "102\t101,1/103,1", "103\t102,1"]
     with pytest.raises(FileExistsError):
         recommend_jobs.run_cooccurrence_matrix(_lines(spark), out)
+
+
+def _holdout_rows():
+    """Made-up ratings with many equal scores, repeated lines and users of one item."""
+    rows = [("f1", 10 * u + i, f"u{u}", 1 + (u * (i + 2) + i * i) % 9, 1.0 + i % 3)
+            for u in range(12) for i in range(1 + u % 5)]
+    return rows + rows[20:30] + [("f2", 1, "u3", 4, 5.0), ("f2", 1, "u3", 4, 5.0), ("f0", 999, "u4", 8, 1.0),
+                                 ("f9", 1, "lone", 77, 2.0), ("f9", 2, "lone", 76, 2.0)]
+
+
+def _brute_ranks(rows):
+    ranks = {}
+    users = {r[2] for r in rows if len({s[3] for s in rows if s[2] == r[2]}) > 1}
+    hidden = {u: max((f, n, i) for f, n, v, i, _ in rows if v == u)[2] for u in users}
+    left = [r for r in rows if hidden.get(r[2]) != r[3]]
+    times, best = {}, {}
+    for _, _, u, i, r in left:
+        times[u, i] = times.get((u, i), 0) + 1
+        best[u, i] = max(best.get((u, i), 0), r)
+    for u, h in hidden.items():
+        scores = {}
+        for (v, i), m in times.items():
+            for (w, j), n in times.items():
+                if v == w and i != j and (u, j) in best and (u, i) not in best:
+                    scores[i] = scores.get(i, 0) + best[u, j] * m * n
+        order = sorted(scores, key=lambda i: (-scores[i], i))
+        ranks[u] = (h, order.index(h) + 1 if h in scores else None)
+    return ranks
+
+
+@pytest.mark.parametrize("copies", [1, 3])
+def test_holdout_ranks_match_sorted_scores(spark, tmp_path, copies):
+    rows = _holdout_rows() * copies
+    ratings = spark.createDataFrame(rows, "file_name string, line_no long, user_id string, item_id long, rating double")
+    want = _brute_ranks(rows)
+    ranks = recommend_jobs.holdout_ranks(ratings)
+    assert {r.user_id: (r.item_id, r.rank) for r in ranks.collect()} == want
+    assert any(rank is None for _, rank in want.values())
+    for k in (1, 10):
+        got = recommend_jobs.top_share(ranks, k).first()
+        hits = sum(rank is not None and rank <= k for _, rank in want.values())
+        assert (got.users, got.share) == (len(want), hits / len(want))
+    lines = ratings.selectExpr("file_name", "line_no", "concat_ws(',', user_id, item_id, rating) AS line")
+    assert recommend_jobs.run_recommender_test(lines, str(tmp_path / "test")) == hits / len(want)
+    assert recommend_jobs.top_share(ranks.limit(0)).first().share is None

@@ -52,6 +52,9 @@ CASES = {
     "recommend_scores_clean": (R.recommend_scores_clean, R.RECOMMEND_SCORES_CLEAN_SQL),
     "top_recommendations_per_user": (R.top_recommendations_per_user,
                                      R.TOP_RECOMMENDATIONS_PER_USER_SQL),
+    "recommender_holdout_ranks": (R.recommender_holdout_ranks, R.RECOMMENDER_HOLDOUT_RANKS_SQL),
+    "corpus_similarity": (T.corpus_similarity, T.CORPUS_SIMILARITY_SQL),
+    "page_link_changes": (L.page_link_changes, L.PAGE_LINK_CHANGES_SQL),
     "harvest_links": (L.harvest_links, L.HARVEST_LINKS_SQL),
     "page_links_any_suffix": (L.page_links_any_suffix, L.PAGE_LINKS_ANY_SUFFIX_SQL),
     "link_file_names": (L.link_file_names, L.LINK_FILE_NAMES_SQL),
