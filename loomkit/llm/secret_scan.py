@@ -17,7 +17,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from loomkit.llm.workers import map_texts
+from loomkit.llm.workers import map_texts, text_slices
 
 # Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "novel")
@@ -95,7 +95,11 @@ def added_bytes(text: str, start: int, end: int) -> int:
     if pieces > 1:
         cuts = [start + (end - start) * i // pieces for i in range(pieces + 1)]
         return sum(map(added_bytes, [text] * pieces, cuts, cuts[1:]))
-    around = (text[max(0, start - CONTEXT):start] + " " + text[end:end + CONTEXT]).encode()
+    # Other copies of the string would explain it, also those that the context cuts.
+    own = text[start:end].strip("./_+=-") or text[start:end]
+    reach = CONTEXT + end - start
+    before = text[max(0, start - reach):start].replace(own, " ")[-CONTEXT:]
+    around = f"{before} {text[end:end + reach].replace(own, ' ')[:CONTEXT]}".encode()
     primed = zstandard.ZstdCompressor(
         level=3, write_content_size=False, write_checksum=False,
         dict_data=zstandard.ZstdCompressionDict(b" ".join([LONG_WORDS, IDENTIFIERS, around]),
@@ -115,10 +119,14 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     found = [(*s, added_bytes(text, *s[1:])) for s in spans]
     if any(word in lower for word in SENSITIVE):
+        spans.sort(key=lambda s: s[1])
+        passed = covered = 0  # spans that start before a string, and their greatest end
         for m in LONG.finditer(text):
             start, end = m.span()
-            if (any(s <= start and end <= e for _, s, e in spans)
-                    or not NEARBY.search(text, max(0, start - REACH), start)):
+            while passed < len(spans) and spans[passed][1] <= start:
+                covered = max(covered, spans[passed][2])
+                passed += 1
+            if end <= covered or not NEARBY.search(text, max(0, start - REACH), start):
                 continue
             added = added_bytes(text, start, end)
             if added >= INCOMPRESSIBLE * (end - start):
@@ -163,10 +171,10 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]", text_col: str = "text"
         return "".join([*kept, text[last:]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = pa.array([clean(t) for t in batch.column(at).to_pylist()], pa.string())
+        for part in (p for batch in batches for p in text_slices(batch, at)):
+            texts = pa.array([clean(t) for t in part.column(at).to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays(
-                [texts if i == at else c for i, c in enumerate(batch.columns)],
-                names=batch.schema.names)
+                [texts if i == at else c for i, c in enumerate(part.columns)],
+                names=part.schema.names)
 
     return docs.mapInArrow(run, docs.schema)

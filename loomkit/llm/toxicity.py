@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomkit.llm.workers import map_texts
+from loomkit.llm.workers import map_texts, text_slices
 
 SIZES = (4, 5)  # characters in an n-gram
 FEATURES = 1 << 18
@@ -135,9 +135,9 @@ def drop_toxic(docs: DataFrame, model: tuple[np.ndarray, float], threshold: floa
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(
+        for part in (p for batch in batches for p in text_slices(batch, at)):
+            yield part.filter(pa.array(
                 [float(weights.value[ngram_features(t or "")].sum()) < least
-                 for t in batch.column(at).to_pylist()], pa.bool_()))
+                 for t in part.column(at).to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -8,11 +8,15 @@ import sys
 import types
 from collections.abc import Callable, Hashable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+SLICE_BYTES = 1 << 20
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """Contents of a vocabulary file in ``folder`` (default: the folder in
@@ -34,6 +38,16 @@ def kept_in_worker(key: Hashable, build: Callable):
     return module.__dict__[key]
 
 
+def text_slices(batch: pa.RecordBatch, at: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices whose column ``at`` holds about ``SLICE_BYTES`` of text or
+    a single longer one, so that few texts are Python strings at a time."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False)
+    piece = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    starts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(starts, starts[1:]):
+        yield batch.slice(start, end - start)
+
+
 def map_texts(docs: DataFrame, columns: Callable[[list[str]], dict], schema: str,
               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One output row per document: its id and the columns that
