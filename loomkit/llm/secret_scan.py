@@ -97,9 +97,9 @@ def added_bytes(text: str, start: int, end: int) -> int:
         return sum(map(added_bytes, [text] * pieces, cuts, cuts[1:]))
     # Other copies of the string would explain it, also those that the context cuts.
     own = text[start:end].strip("./_+=-") or text[start:end]
-    reach = CONTEXT + end - start
-    before = text[max(0, start - reach):start].replace(own, " ")[-CONTEXT:]
-    around = f"{before} {text[end:end + reach].replace(own, ' ')[:CONTEXT]}".encode()
+    reach, blank = CONTEXT + end - start, " " * len(own)
+    before = text[max(0, start - reach):start].replace(own, blank)[-CONTEXT:]
+    around = f"{before} {text[end:end + reach].replace(own, blank)[:CONTEXT]}".encode()
     primed = zstandard.ZstdCompressor(
         level=3, write_content_size=False, write_checksum=False,
         dict_data=zstandard.ZstdCompressionDict(b" ".join([LONG_WORDS, IDENTIFIERS, around]),
