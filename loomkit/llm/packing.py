@@ -26,6 +26,8 @@ OPEN_SEQUENCES = 4096
 # One packing task takes about this many tokens, so that the open sequences
 # left at its end are few beside those it fills.
 TASK_TOKENS = 50_000_000
+# Where the ids travel along, so many of them are sorted in memory at a time.
+TASK_IDS = 5_000_000
 MEMO_WORDS = 400_000
 # Words that the tokenizer's normalizer and splitter only put in lower case.
 PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -173,4 +175,4 @@ def pack_documents(docs: DataFrame, vocabulary: bytes, length: int = SEQUENCE,
     # Every token takes at least a byte of text, and mostly three or more.
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     pieces = tokenized_pieces(docs, vocabulary, length, with_ids, text_col=text_col)
-    return pack_pieces(pieces, max(1, round(size / 3 / TASK_TOKENS)), length)
+    return pack_pieces(pieces, max(1, round(size / 3 / (TASK_IDS if with_ids else TASK_TOKENS))), length)
