@@ -228,7 +228,7 @@ def _products(ui: DataFrame, cooc: DataFrame | None, users: DataFrame | None,
     reassociated through user-user weights ``w(u,v) = sum_j r(u,j) m(v,j)``,
     so only the part of the matrix the batch needs is ever touched; for an
     unrated item ``i`` both forms agree because ``i`` never equals a rated
-    ``j``.
+    ``j``. Popular items and neighbours with many ratings are split likewise.
     """
     vec = _restrict(ui.select("user_id", "item_id", "r"), users)
     n_parts = _fanout_partitions(ui)
@@ -238,15 +238,17 @@ def _products(ui: DataFrame, cooc: DataFrame | None, users: DataFrame | None,
                 .repartition(n_parts, "user_id"))
 
     if cooc is None and users is not None:
-        mv = ui.select(F.col("user_id").alias("v"), F.col("item_id").alias("j"),
-                       F.col("m").alias("mvj"))
-        w = (vec.join(mv, vec.item_id == mv.j)
-             .groupBy("user_id", "v").agg(F.sum(F.col("r") * F.col("mvj")).alias("w")))
-        mi = ui.select(F.col("user_id").alias("v"), "item_id", F.col("m").alias("mvi"))
+        # Everybody's ratings of an item, and all items of a neighbour, may be many.
+        everyone = ui.select(F.col("user_id").alias("v"), F.col("item_id").alias("j"), "m")
+        mv, wanted = _salted(everyone, vec.select("user_id", F.col("item_id").alias("j"), "r"), n_parts,
+                             "j", "v")
+        w = (mv.join(wanted, ["j", "salt"])
+             .groupBy("user_id", "v").agg(F.sum(F.col("r") * F.col("m")).alias("w")))
+        mi, w = _salted(everyone, w, n_parts, "v", "j")
         # An unrated item reached through a neighbour v shares v's basket
         # with a rated item, so it is always a candidate.
-        return summed(w.join(mi, "v").select("user_id", "item_id",
-                                             (F.col("w") * F.col("mvi")).alias("p")))
+        return summed(mi.join(w, ["v", "salt"]).select("user_id", F.col("j").alias("item_id"),
+                                                       (F.col("w") * F.col("m")).alias("p")))
     if cooc is None:
         ensure_checkpoint_dir(ui.sparkSession)
         cooc = cooccurrence_from_counts(ui).checkpoint()
@@ -254,7 +256,7 @@ def _products(ui: DataFrame, cooc: DataFrame | None, users: DataFrame | None,
     v = vec.select("user_id", F.col("item_id").alias("j"), "r")
     product = (F.col("r") * F.col("cnt")).alias("p")
     if not row_count_at_most(c, broadcast_cells):
-        v, c = _salted(v, c, n_parts)
+        v, c = _salted(v, c, n_parts, "j", "user_id")
         return summed(v.join(c, ["j", "salt"]).select("user_id", "item_id", product))
     hot = [r.user_id for r in _hot_keys(v, "user_id", n_parts).collect()]
     is_hot = F.col("user_id").isin(hot) if hot else F.lit(False)
@@ -277,19 +279,20 @@ def _hot_keys(v: DataFrame, key: str, n_parts: int) -> DataFrame:
             .select(key, F.ceil(F.col("n") / share).cast("int").alias("shares")))
 
 
-def _salted(v: DataFrame, c: DataFrame, n_parts: int) -> tuple[DataFrame, DataFrame]:
-    """Ratings ``v`` and matrix cells ``c``, both keyed by the rated item j,
-    with a column ``salt``: the ratings of a hot item are dealt over several
-    salts, each of which has a copy of the item's matrix row."""
-    hot = F.broadcast(_hot_keys(v, "j", n_parts))
+def _salted(many: DataFrame, few: DataFrame, n_parts: int, key: str,
+            spread: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join on ``key`` with a column ``salt``: the rows that
+    ``many`` has of a hot key are dealt over several salts by ``spread``, and each
+    salt has a copy of the rows that ``few`` has of it."""
+    hot = F.broadcast(_hot_keys(many, key, n_parts))
     shares = F.coalesce("shares", F.lit(1))
-    v = v.join(hot, "j", "left").withColumn(
-        "salt", F.pmod(F.xxhash64("user_id"), shares).cast("int")).drop("shares")
-    # Each rating fans out to a matrix row, so tasks are not sized by bytes.
-    v = v.repartition(n_parts, "j", "salt")
-    c = c.join(hot, "j", "left").withColumn(
+    many = many.join(hot, key, "left").withColumn(
+        "salt", F.pmod(F.xxhash64(spread), shares).cast("int")).drop("shares")
+    # Rows fan out in the join, so tasks are not sized by bytes.
+    many = many.repartition(n_parts, key, "salt")
+    few = few.join(hot, key, "left").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), shares - 1))).drop("shares")
-    return v, c
+    return many, few
 
 
 def _fanout_partitions(df: DataFrame) -> int:

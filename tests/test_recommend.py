@@ -248,7 +248,7 @@ def test_ratings_of_a_hot_item_are_dealt_over_copies_of_its_row(spark):
     v = spark.createDataFrame([(f"u{k}", 1, 1.0) for k in range(80)] + [("u0", 2, 1.0)],
                               "user_id string, j int, r double")
     c = spark.createDataFrame([(1, 2, 5), (1, 3, 6), (2, 1, 5)], "j int, item_id int, cnt long")
-    ratings, cells = R._salted(v, c, 8)
+    ratings, cells = R._salted(v, c, 8, "j", "user_id")
     per_salt = {(r.j, r.salt): r["count"] for r in ratings.groupBy("j", "salt").count().collect()}
     assert len(per_salt) > 5 and max(per_salt.values()) < 30 and sum(per_salt.values()) == 81
     met = ratings.join(cells, ["j", "salt"]).select("user_id", "j", "item_id").collect()
