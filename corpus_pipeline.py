@@ -31,15 +31,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Documents without any words are kept."""
     # Rows are numbered in a file, so that later reads see the same numbers.
     path = scratch_path(spark, "numbered-documents")
-    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    number = "_".join(["row_number", *docs.columns])  # no column has this name
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
-    groups = (shingle_join.similarity_groups(rows.select("row_number", "text"), id_col="row_number")
-              .filter("n_shingles > 0").select(F.col("doc_id").alias("row_number"), "component_id"))
-    members = groups.join(rows.select("row_number", "doc_id"), "row_number")
-    order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row_number")
-    first = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_number")
-    copies = groups.join(first, "row_number", "left_anti").select("row_number")
-    return rows.join(copies, "row_number", "left_anti").select(docs.columns)
+    groups = (shingle_join.similarity_groups(rows.select(number, "text"), id_col=number)
+              .filter("n_shingles > 0").select(F.col("doc_id").alias(number), "component_id"))
+    members = groups.join(rows.select(number, "doc_id"), number)
+    order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", number)
+    first = members.groupBy("component_id").agg(F.min(order).alias("first")).select(f"first.{number}")
+    copies = groups.join(first, number, "left_anti").select(number)
+    return rows.join(copies, number, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -19,9 +19,10 @@ def test_copies_go_and_secrets_are_masked(spark):
 def test_repeated_rows_are_copies_and_shared_ids_are_not(spark):
     other = " ".join(f"other{i}" for i in range(60))
     rows = [(1, TEXT), (1, TEXT), (2, TEXT + " more"), (2, other), (5, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, row_number string")
     kept = [tuple(r) for r in P.drop_near_copies(spark, docs, "").collect()]
-    assert sorted(kept) == [(1, TEXT), (2, other), (5, None)]
+    assert sorted(kept) == [(1, TEXT, "clash"), (2, other, "clash"), (5, None, "clash")]
+    assert P.drop_near_copies(spark, docs.limit(0), "").count() == 0
 
 
 def test_run_packs_the_documents_that_pass(spark, small_dir):
