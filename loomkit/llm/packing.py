@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loomkit.llm.workers import kept_in_worker
+from loomkit.llm.workers import kept_in_worker, text_slices
 
 SEQUENCE = 2048
 OPEN_SEQUENCES = 4096
@@ -28,7 +28,7 @@ OPEN_SEQUENCES = 4096
 TASK_TOKENS = 50_000_000
 # Where the ids travel along, so many of them are sorted in memory at a time.
 TASK_IDS = 5_000_000
-MEMO_WORDS = 400_000
+MEMO_LETTERS = 4_000_000  # in the words whose ids a worker remembers
 # Words that the tokenizer's normalizer and splitter only put in lower case.
 PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
@@ -41,6 +41,7 @@ class WordIds(dict):
 
     def __init__(self, vocabulary: bytes):
         super().__init__({"": b""})
+        self.letters_held = 0
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
         self.tokenizer.no_truncation()
         self.merge = self.tokenizer.model.tokenize
@@ -52,8 +53,10 @@ class WordIds(dict):
         self.packed = [i.to_bytes(4, "little") for i in range(size)]
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) > MEMO_WORDS:
+        if self.letters_held > MEMO_LETTERS:
             self.clear()
+            self.letters_held = 0
+        self.letters_held += len(word)
         bare = word.rstrip(".,")
         if PLAIN.fullmatch(bare) and len(word) - len(bare) < 2:
             letters = bare.lower()
@@ -86,8 +89,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: bytes, length: int = SEQUENCE,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = kept_in_worker(("word ids", hash(vocabulary)), lambda: WordIds(vocabulary))
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
+            for part in text_slices(batch, 1):
                 rows = []
                 for doc, text in zip(*(c.to_pylist() for c in part.columns)):
                     ids = words.encode(text) + bytes(4)

@@ -21,7 +21,10 @@ SIZES = (4, 5)  # characters in an n-gram
 FEATURES = 1 << 18
 SAMPLE_ROWS = 8_000  # labelled texts that the classifier is fitted on, at most
 ROUNDS = 100
-LEAN = 1.0  # least log-count ratio, either way, of a feature that gets a weight
+LEAN = 0.5  # least log-count ratio, either way, of a feature that gets a weight
+# Made-up texts that hold every feature, toxic ones among them in the sample's
+# share: a rare feature leans to neither side, however rare toxic texts are.
+SMOOTHING = 20
 PENALTY = 1e-4  # on squared weights, per sampled text
 THRESHOLD = 0.7
 
@@ -47,15 +50,19 @@ def ngram_features(text: str) -> np.ndarray:
 
 def fit(features: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, float]:
     """Weight of each feature and the intercept, from the features and labels
-    (0 or 1) of some texts. Without texts of both kinds all weights are 0 and
-    the intercept gives the share of toxic ones."""
+    (0 or 1) of some texts. Scores are chances as if toxic and other texts were
+    equally common, so that rare toxic ones are found as well. Without texts
+    of both kinds all weights are 0 and the intercept gives the share of toxic
+    ones."""
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     if toxic.min(initial=1) == toxic.max(initial=0) or not len(toxic):
         return np.zeros(FEATURES, np.float32), float(np.log(share / (1 - share)))
-    counts = np.ones((2, FEATURES))
+    made_up = SMOOTHING * np.array([1 - share, share])
+    counts = np.tile(made_up[:, None], FEATURES)
     for found, label in zip(features, toxic):
         counts[label, found] += 1
-    ratios = np.log(counts[1] / (toxic.sum() + 2)) - np.log(counts[0] / ((1 - toxic).sum() + 2))
+    shares = counts / (np.bincount(toxic) + made_up)[:, None]
+    ratios = np.log(shares[1]) - np.log(shares[0])
     leaning = np.abs(ratios) >= LEAN
     features = [found[leaning[found]] for found in features]
     rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
@@ -73,7 +80,7 @@ def fit(features: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, floa
         push = k / (k + 3)
         ahead, ahead_bias = new + push * (new - weights), new_bias + push * (new_bias - bias)
         weights, bias = new, new_bias
-    return (weights * ratios).astype(np.float32), float(bias)
+    return (weights * ratios).astype(np.float32), float(bias - np.log(share / (1 - share)))
 
 
 def _largest(rows, columns, values, n: int) -> float:

@@ -45,7 +45,8 @@ def text_slices(batch: pa.RecordBatch, at: int) -> Iterator[pa.RecordBatch]:
     piece = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
     starts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
     for start, end in zip(starts, starts[1:]):
-        yield batch.slice(start, end - start)
+        if end > start:
+            yield batch.slice(start, end - start)
 
 
 def map_texts(docs: DataFrame, columns: Callable[[list[str]], dict], schema: str,
