@@ -108,6 +108,50 @@ def cooccurrence_from_counts(ui: DataFrame) -> DataFrame:
     return _mirror(half, "i", "j", ["cnt"])
 
 
+def changed_pairs(baskets: DataFrame, basket_part: int = BASKET_PART) -> DataFrame:
+    """How much new rating rows raise the co-occurrence of each two items of
+    a user, of which at least one has new rows: ``i, j, w``, in one order.
+
+    ``baskets`` holds all items of the users with new rows: ``user_id, item_id``,
+    ``m`` (rows now) and ``dm`` (new ones among them, null where there are none).
+    Each item with new rows meets the user's whole basket. Both sides are cut
+    into parts of about ``basket_part`` items, and every two parts meet under a
+    key of their own, so that one user's pairs spread over many tasks."""
+    def parts(n):
+        return F.greatest(F.ceil(n / basket_part), F.lit(1)).cast("int")
+
+    large = (baskets.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.count("dm").alias("new"))
+             .filter(F.col("n") > basket_part)
+             .select("user_id", parts(F.col("new")).alias("rows"), parts(F.col("n")).alias("cols")))
+    rows, cols = F.coalesce("rows", F.lit(1)), F.coalesce("cols", F.lit(1))
+    dealt = baskets.join(large, "user_id", "left")
+    place = F.xxhash64("item_id")
+    new = dealt.filter("dm IS NOT NULL").select(
+        "user_id", F.pmod(place, rows).cast("int").alias("row"),
+        F.explode(F.sequence(F.lit(0), cols - 1)).alias("col"),
+        F.col("item_id").alias("i"), F.col("m").alias("mi"), F.col("dm").alias("di"))
+    every = dealt.select(
+        "user_id", F.explode(F.sequence(F.lit(0), rows - 1)).alias("row"),
+        F.pmod(place, cols).cast("int").alias("col"),
+        F.col("item_id").alias("j"), F.col("m").alias("mj"), F.coalesce("dm", F.lit(0)).alias("dj"))
+    key = ["user_id", "row", "col"]
+    # Two items with new rows meet twice, and count once.
+    once = (F.col("i") < F.col("j")) | ((F.col("i") > F.col("j")) & (F.col("dj") == 0))
+    before = (F.col("mi") - F.col("di")) * (F.col("mj") - F.col("dj"))
+    # Rows fan out in the join, so tasks are not sized by bytes.
+    new, every = (side.repartition(_fanout_partitions(baskets), *key) for side in (new, every))
+    return (new.join(every, key).filter(once)
+            .select(F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"),
+                    (F.col("mi") * F.col("mj") - before).alias("w")))
+
+
+def cooccurrence_changes(baskets: DataFrame, basket_part: int = BASKET_PART) -> DataFrame:
+    """What new rating rows add to the co-occurrence matrix: ``item_id,
+    other_id, cnt``. ``baskets`` is that of ``changed_pairs``."""
+    half = changed_pairs(baskets, basket_part).groupBy("i", "j").agg(F.sum("w").alias("cnt"))
+    return _mirror(half, "i", "j", ["cnt"])
+
+
 def cooccurrence_rows(cooc: DataFrame) -> DataFrame:
     """One sparse matrix row per item: ``item_id, neighbors`` mapping each
     co-occurring item to its count, keys ascending."""
@@ -163,11 +207,11 @@ def unrated_candidates(ratings: DataFrame, users: DataFrame | None = None,
                        candidates: DataFrame | None = None) -> DataFrame:
     """Every (user, candidate item) pair where the user never rated the item."""
     ui, users = _prepare(user_item_counts(ratings), users)
-    return _unrated(ui, users, candidates)
+    return unrated_from_counts(ui, users, candidates)
 
 
-def _unrated(ui: DataFrame, users: DataFrame | None = None,
-             candidates: DataFrame | None = None) -> DataFrame:
+def unrated_from_counts(ui: DataFrame, users: DataFrame | None = None,
+                        candidates: DataFrame | None = None) -> DataFrame:
     """``user_id, item_id`` of every candidate a user has not rated."""
     grid = _grid(ui, users, candidates)
     return grid.select("user_id", F.explode(F.array_except("_items", "_rated")).alias("item_id"))
@@ -206,6 +250,12 @@ def nonzero_scores(ratings: DataFrame, cooc: DataFrame | None = None,
     return _scores(ui, cooc, users, include_zero=False)
 
 
+def matrix_products(weights: DataFrame, cooc: DataFrame) -> DataFrame:
+    """``user_id, item_id, p``: the matrix ``cooc`` times each user's ``r`` per
+    item in ``weights`` (``user_id, item_id, r``)."""
+    return _products(weights, cooc, None, BROADCAST_MATRIX_CELLS)
+
+
 def _products(ui: DataFrame, cooc: DataFrame | None, users: DataFrame | None,
               broadcast_cells: int) -> DataFrame:
     """Per-(user, item) sums ``user_id, item_id, p`` of the partial products

@@ -337,3 +337,21 @@ def test_holdout_ranks_match_sorted_scores(spark, tmp_path, copies):
     lines = ratings.selectExpr("file_name", "line_no", "concat_ws(',', user_id, item_id, rating) AS line")
     assert recommend_jobs.run_recommender_test(lines, str(tmp_path / "test")) == hits / len(want)
     assert recommend_jobs.top_share(ranks.limit(0)).first().share is None
+
+
+def test_matrix_changes_spread_one_user_over_tasks(spark):
+    # made-up basket: user u has 60 items, 40 of them with new rows
+    rows = [("u", i, 1 + i % 3, 1 if i < 40 else None) for i in range(60)] + [("v", 7, 2, 2), ("v", 8, 1, None)]
+    baskets = spark.createDataFrame(rows, "user_id string, item_id long, m long, dm long")
+
+    def matrix(m):
+        return {(i, j): sum(m(a) * m(b) for a in rows for b in rows
+                            if a[0] == b[0] and (a[1], b[1]) == (i, j)) for i in range(60) for j in range(60) if i != j}
+
+    now, before = matrix(lambda r: r[2]), matrix(lambda r: r[2] - (r[3] or 0))
+    want = {pair: n - before[pair] for pair, n in now.items() if n != before[pair]}
+    for part in (7, 2000):
+        got = R.cooccurrence_changes(baskets, part).collect()
+        assert {(r.item_id, r.other_id): r.cnt for r in got} == want and len(got) == len(want)
+    tasks = R.changed_pairs(baskets, 7).filter("i >= 10").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1
