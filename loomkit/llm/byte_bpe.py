@@ -4,7 +4,8 @@ The pieces that a text splits into are merged with a segment tree over their
 byte positions. Each leaf holds the rank of the pair that starts there, so
 the root gives the leftmost pair of lowest rank; a merge then updates the
 three leaves it touches and their ancestors. Many pieces of similar length
-are merged side by side, one tree per row of a matrix.
+are merged side by side, one tree per row of a matrix; a few, such as a long
+text without spaces, one after the other.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+from array import array
 
 import numpy as np
 import regex
@@ -27,7 +29,8 @@ BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # before them, and longer runs of white space.
 CHUNK = re.compile(f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
 BLANK_RUN = re.compile(r"\s\s")
-MEMO_CHUNKS = 400_000
+MEMO_LETTERS = 4_000_000  # in the chunks whose ids a worker remembers
+SIDE_BY_SIDE = 32  # pieces from which on a matrix of trees is faster
 NONE = np.iinfo(np.int64).max
 
 
@@ -61,6 +64,7 @@ class ByteBpe:
         self.pairs = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
         self.memo: dict[str, bytes] = {}
+        self.letters = 0
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair of tokens; NONE where they do not merge."""
@@ -122,6 +126,48 @@ class ByteBpe:
         ends = (4 * np.cumsum(live.sum(1))).tolist()
         return [ids[start:end] for start, end in zip([0, *ends], ends)]
 
+    def merge_alone(self, piece: bytes) -> bytes:
+        """As ``merge``, for one piece: time grows with its length times the
+        logarithm of it."""
+        size, depth = len(piece), max(1, (len(piece) - 1).bit_length())
+        width = 1 << depth
+        start = self.bytes[np.frombuffer(piece, np.uint8)]
+        ranks = self.pair_ranks(start[:-1], start[1:])
+        levels = [np.full(width, NONE, np.int64)]
+        levels[0][:size - 1] = np.where(ranks == NONE, NONE, (ranks << depth) | np.arange(size - 1))
+        while len(levels[-1]) > 1:
+            levels.append(np.minimum(levels[-1][::2], levels[-1][1::2]))
+        # The root is entry 1, the nodes below entry n are 2n and 2n + 1.
+        tree = array("q", b"".join([bytes(8), *(level.tobytes() for level in reversed(levels))]))
+        tokens = array("q", start.astype(np.int64).tobytes())
+        after, before = array("q", range(1, size + 1)), array("q", range(-1, size - 1))
+
+        def leaf(left: int, right: int) -> int:
+            if left < 0 or right == size:
+                return NONE
+            rank = self.ranks.get(self.tokens[tokens[left]] + self.tokens[tokens[right]])
+            return NONE if rank is None else (rank << depth) | left
+
+        while (best := tree[1]) != NONE:
+            here = best & (width - 1)
+            gone, prior = after[here], before[here]
+            then = after[gone]
+            tokens[here], tokens[gone], after[here] = best >> depth, -1, then
+            if then < size:
+                before[then] = here
+            for at, value in ((gone, NONE), (here, leaf(here, then)), (prior, leaf(prior, here))):
+                if at < 0:
+                    continue
+                node = at + width
+                while tree[node] != value:
+                    tree[node] = value
+                    if node == 1:
+                        break
+                    value = min(value, tree[node ^ 1])
+                    node >>= 1
+        ids = np.frombuffer(tokens, np.int64)
+        return ids[ids >= 0].astype("<u4").tobytes()
+
     def learn(self, chunks: set[str]) -> None:
         """Add the ids of ``chunks`` to the memo."""
         split = {chunk: [p.encode() for p in self.split(chunk)] for chunk in chunks}
@@ -136,15 +182,18 @@ class ByteBpe:
             at_once = max(1, 1 << max(0, 18 - depth))
             for start in range(0, len(pieces), at_once):
                 group = pieces[start:start + at_once]
-                ids.update(zip(group, self.merge(group)))
+                ids.update(zip(group, self.merge(group) if len(group) >= SIDE_BY_SIDE
+                               else map(self.merge_alone, group)))
         self.memo.update((chunk, b"".join([ids[p] for p in pieces]))
                          for chunk, pieces in split.items())
+        self.letters += sum(map(len, chunks))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         chunks = [cut_chunks(text) for text in texts]
-        if len(self.memo) > MEMO_CHUNKS:
+        if self.letters > MEMO_LETTERS:
             self.memo.clear()
+            self.letters = 0
         self.learn(set().union(*chunks).difference(self.memo))
         return [b"".join(map(self.memo.__getitem__, c)) for c in chunks]
 

@@ -21,6 +21,8 @@ NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Released under the Apache License, Version 2.0."),
     ("Apache-2.0", "This work is licensed under the Apache License, Version 2.0."),
+    # The line that opens the licence's header in source files.
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "Licensed under the GNU General Public License, version 2."),
@@ -35,6 +37,8 @@ NOTICES = [
     ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
     ("LicenseRef-all-rights-reserved", "All rights reserved."),
 ]
+# Licences that a line "SPDX-License-Identifier: ..." may name, besides those above.
+TAGGED = ["AGPL-3.0", "BSL-1.0", "EPL-2.0", "ISC", "LGPL-2.1", "Unlicense", "Zlib"]
 # Full licences, without titles where these vary; files are named by SPDX identifier.
 TEXTS = Path(__file__).parent / "license_texts"
 TITLES = {"MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
@@ -103,9 +107,18 @@ def full_licenses() -> list[tuple[str, str]]:
     return rows
 
 
+def identifier_lines() -> list[tuple[str, str]]:
+    """(license, text) of the lines that name a licence by its SPDX identifier.
+    GNU licences are also named with "only" or "or later"."""
+    names = {name for name, _ in NOTICES if not name.startswith("LicenseRef")} | set(TAGGED)
+    return [(name, f"SPDX-License-Identifier: {name}{form}") for name in sorted(names)
+            for form in (["", "+", "-only", "-or-later"] if "GPL" in name else [""])]
+
+
 def known_notices(spark: SparkSession) -> DataFrame:
     """The built-in table of notices and full licences: license, text."""
-    return spark.createDataFrame(NOTICES + full_licenses(), "license string, text string")
+    return spark.createDataFrame(NOTICES + identifier_lines() + full_licenses(),
+                                 "license string, text string")
 
 
 def scan_licenses(docs: DataFrame, notices: DataFrame, id_col: str = "doc_id",

@@ -20,7 +20,7 @@ SPACE = "▁"  # how the vocabulary writes a space
 # A word with the spaces before it. No vocabulary string holds a space after
 # another character, so no merge ever reaches across these cuts.
 WORD = re.compile(" +[^ ]*")
-MEMO_WORDS = 400_000
+MEMO_LETTERS = 4_000_000  # in the words whose counts a worker remembers
 
 
 def whole_tokens(model: bytes) -> frozenset[str]:
@@ -36,23 +36,26 @@ def whole_tokens(model: bytes) -> frozenset[str]:
 
 
 class WordTokens(dict):
-    """Token count of each word seen; at most about ``MEMO_WORDS`` of them
-    besides those that are whole tokens."""
+    """Token count of each word seen; besides those that are whole tokens, of
+    about ``MEMO_LETTERS`` letters at most between two batches."""
 
     def __init__(self, model: bytes, whole: frozenset[str]):
         super().__init__(dict.fromkeys(whole, 1))
         self.whole = whole
+        self.letters = 0
         self.encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
 
     def count(self, texts: list[str]) -> list[int]:
         """Number of tokens of each text."""
         words = [WORD.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
-        if len(self) > MEMO_WORDS:
+        if self.letters > MEMO_LETTERS:
             self.clear()
+            self.letters = 0
             self.update(dict.fromkeys(self.whole, 1))
         rest = list(set().union(*words).difference(self))
         # The model puts one space before every text, hence the cut.
         self.update(zip(rest, map(len, self.encode([w[1:] for w in rest], num_threads=1))))
+        self.letters += sum(map(len, rest))
         return [sum(map(self.__getitem__, w)) for w in words]
 
 
