@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomkit.functions.text import words
-from loomkit.session import broadcast_if_small
+from loomkit.session import broadcast_if_small, ensure_checkpoint_dir
 
 
 def split_words(df: DataFrame, text_col: str = "text",
@@ -110,21 +110,6 @@ def words_common_to_all(counts: DataFrame, groups: DataFrame,
             .select("word", "cnt"))
 
 
-def common_words_all_pairs(counts: DataFrame, k: int = 20,
-                           group_col: str = "corpus") -> DataFrame:
-    """Top k shared words for every pair of groups (first before second in
-    code-point order): ``corpus_a, corpus_b, rank, word, cnt``.
-
-    A self-join on word; each word meets only the groups it occurs in."""
-    a = counts.select(F.col(group_col).alias("corpus_a"), "word", F.col("cnt").alias("cnt_a"))
-    b = counts.select(F.col(group_col).alias("corpus_b"), "word", F.col("cnt").alias("cnt_b"))
-    pairs = (a.join(b, "word").filter(F.col("corpus_a") < F.col("corpus_b"))
-             .select("corpus_a", "corpus_b", "word",
-                     F.least("cnt_a", "cnt_b").alias("cnt")))
-    top = top_k_per_group(pairs, ["corpus_a", "corpus_b"], k)
-    return top.select("corpus_a", "corpus_b", F.col("rank").cast("int"), "word", "cnt")
-
-
 def _with_later(df: DataFrame, sorted_array: str) -> DataFrame:
     """``first`` and ``second`` for every two elements of an array, in order."""
     return (df.select(sorted_array, F.posexplode(sorted_array).alias("_at", "first"))
@@ -132,6 +117,49 @@ def _with_later(df: DataFrame, sorted_array: str) -> DataFrame:
                     .alias("second")))
 
 
+def _shared(a: DataFrame, b: DataFrame, on: list[str]) -> DataFrame:
+    """``corpus_a, corpus_b, word, cnt`` (the smaller count) of rows ``name_a, word,
+    cnt_a`` and ``name_b, word, cnt_b`` that meet on some columns."""
+    return a.join(b, on).select(
+        F.least("name_a", "name_b").alias("corpus_a"), F.greatest("name_a", "name_b").alias("corpus_b"),
+        "word", F.least("cnt_a", "cnt_b").alias("cnt"))
+
+
+def common_words_all_pairs(counts: DataFrame, k: int = 20, group_col: str = "corpus",
+                           first_look: int = 200) -> DataFrame:
+    """Top k shared words for every pair of groups (first before second in
+    code-point order): ``corpus_a, corpus_b, rank, word, cnt``.
+
+    The ``first_look`` most frequent words of each group come first. Once a pair
+    shares k of them, only words at least as frequent as the last of these can
+    still reach its top k, so no others are looked up. A pair is looked up from
+    the group with fewer words, so pairs that share little stay cheap, too."""
+    ensure_checkpoint_dir(counts.sparkSession)
+    pair = ["corpus_a", "corpus_b"]
+    counts = (counts.filter(F.col(group_col).isNotNull())
+              .select(F.col(group_col).alias("name_a"), "word", F.col("cnt").alias("cnt_a")).checkpoint())
+    mirrored = {"name_a": "name_b", "cnt_a": "cnt_b"}
+    frequent = top_k_per_group(counts, ["name_a"], first_look, rank_order("cnt_a")).drop("rank")
+    seen = _shared(frequent, frequent.withColumnsRenamed(mirrored), ["word"]).filter("corpus_a < corpus_b")
+    # Both orders of a pair met, so each of its words is there twice.
+    bounds = (top_k_per_group(seen.distinct(), pair, k).filter(F.col("rank") == k)
+              .select(*pair, F.col("cnt").alias("bound")))
+    by_size = (counts.groupBy("name_a").agg(F.count("*").alias("words"))
+               .agg(F.sort_array(F.collect_list(F.struct("words", "name_a"))).alias("groups")))
+    partners = (_with_later(by_size, "groups")
+                .select(F.col("first.name_a").alias("name_a"), F.col("second.name_a").alias("name_b"))
+                .withColumns({"corpus_a": F.least("name_a", "name_b"), "corpus_b": F.greatest("name_a", "name_b")})
+                .join(bounds, pair, "left").groupBy("name_a")
+                .agg(F.collect_list(F.struct("name_b", F.coalesce("bound", F.lit(0)).alias("bound")))
+                     .alias("partners")))
+    wanted = (counts.join(broadcast_if_small(partners), "name_a")
+              .select("name_a", "word", "cnt_a", F.explode(F.filter(
+                  "partners", lambda p: p["bound"] <= F.col("cnt_a"))).alias("partner"))
+              .select("name_a", "word", "cnt_a", "partner.name_b"))
+    found = _shared(wanted, counts.withColumnsRenamed(mirrored), ["name_b", "word"])
+    return top_k_per_group(found, pair, k).select(*pair, F.col("rank").cast("int"), "word", "cnt")
+
+
 def vocabulary_overlap(counts: DataFrame, groups: DataFrame, group_col: str = "corpus") -> DataFrame:
     """How alike every two groups are: ``corpus_a, corpus_b`` (in code-point
     order), ``shared_words`` and ``similarity``, the sum over shared words of the

@@ -1,7 +1,9 @@
 """Word counting: tokenizing, stop words, counts, common words, ranking and
 count files, on small hand-made corpora."""
 
+import itertools
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,6 +106,22 @@ def test_common_to_all_and_pairs(spark):
                      ("p", "r", 1, "w", 4), ("q", "r", 1, "w", 2)]
 
 
+def test_common_words_of_pairs_match_brute_force(spark):
+    pick = random.Random(2)
+    # made-up counts with many ties; group "tiny" shares fewer words than are asked for
+    counts = {g: {f"w{i}": 1 + pick.randrange(40) // (1 + i // 30) for i in range(150) if pick.random() < share}
+              for g, share in [("a", 0.9), ("b", 0.8), ("c", 0.5), ("tiny", 0.03)]}
+    table = spark.createDataFrame([(g, w, n) for g, c in counts.items() for w, n in c.items()]
+                                  + [(None, "w1", 99)], "corpus string, word string, cnt long")
+    want = []
+    for x, y in itertools.combinations(counts, 2):
+        shared = sorted((-min(counts[x][w], counts[y][w]), w) for w in counts[x].keys() & counts[y].keys())
+        want += [(x, y, rank, w, -n) for rank, (n, w) in enumerate(shared[:8], 1)]
+    for first_look in (1, 12, 200):
+        got = W.common_words_all_pairs(table, 8, first_look=first_look).collect()
+        assert sorted(map(tuple, got)) == want
+
+
 def test_count_lines_parsing(spark):
     # made-up count lines, including malformed ones
     lines = spark.createDataFrame(
