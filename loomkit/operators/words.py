@@ -152,7 +152,7 @@ def common_words_all_pairs(counts: DataFrame, k: int = 20, group_col: str = "cor
                 .join(bounds, pair, "left").groupBy("name_a")
                 .agg(F.collect_list(F.struct("name_b", F.coalesce("bound", F.lit(0)).alias("bound")))
                      .alias("partners")))
-    wanted = (counts.join(broadcast_if_small(partners), "name_a")
+    wanted = (counts.join(broadcast_if_small(partners.checkpoint()), "name_a")
               .select("name_a", "word", "cnt_a", F.explode(F.filter(
                   "partners", lambda p: p["bound"] <= F.col("cnt_a"))).alias("partner"))
               .select("name_a", "word", "cnt_a", "partner.name_b"))
