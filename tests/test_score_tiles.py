@@ -48,3 +48,7 @@ def test_scores_that_co_occur_do_not_depend_on_tiles(ratings):
 def test_sums_are_not_shuffled(ratings):
     plan = R.nonzero_scores(ratings)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.lstrip().startswith("MapInArrow")
+
+
+def test_zero_scores_come_from_every_tile(ratings):
+    assert _found(R.recommend(ratings)) == {k: s for k, (s, _) in _scores().items()}
