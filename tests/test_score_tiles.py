@@ -52,3 +52,13 @@ def test_sums_are_not_shuffled(ratings):
 
 def test_zero_scores_come_from_every_tile(ratings):
     assert _found(R.recommend(ratings)) == {k: s for k, (s, _) in _scores().items()}
+
+
+def test_best_scores_are_ranked_over_all_tiles(ratings):
+    want = {}
+    for (u, i), (s, hit) in _scores().items():
+        if hit:
+            want.setdefault(u, []).append((-s, i))
+    for k in (1, 3):
+        got = {(r.user_id, r["rank"]): (-r.score, r.item_id) for r in R.top_scores(ratings, k).collect()}
+        assert got == {(u, n): x for u, best in want.items() for n, x in enumerate(sorted(best)[:k], 1)}
