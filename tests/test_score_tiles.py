@@ -62,3 +62,14 @@ def test_best_scores_are_ranked_over_all_tiles(ratings):
     for k in (1, 3):
         got = {(r.user_id, r["rank"]): (-r.score, r.item_id) for r in R.top_scores(ratings, k).collect()}
         assert got == {(u, n): x for u, best in want.items() for n, x in enumerate(sorted(best)[:k], 1)}
+
+
+def test_better_items_are_counted_over_all_tiles(spark, ratings):
+    hits = {k: s for k, (s, hit) in _scores().items() if hit}
+    marks = {u: (i, s) for (u, i), s in sorted(hits.items())[::-1] if u != "u3"}
+    ui = R.user_item_counts(ratings)
+    table = spark.createDataFrame([(u, *m) for u, m in marks.items()],
+                                  "user_id string, mark_item long, mark_score double")
+    got = {r.user_id: r.better for r in R.better_counts(ui, R.cooccurrence_from_counts(ui), table).collect()}
+    assert got == {u: sum((-s, i) < (-mark[1], mark[0]) for (v, i), s in hits.items() if v == u)
+                   for u, mark in marks.items()}
