@@ -156,9 +156,9 @@ def cooccurrence_changes(baskets: DataFrame, basket_part: int = BASKET_PART) ->
 def cooccurrence_rows(cooc: DataFrame) -> DataFrame:
     """One sparse matrix row per item: ``item_id, neighbors`` mapping each
     co-occurring item to its count, keys ascending."""
-    return (cooc.groupBy("item_id")
-            .agg(F.map_from_entries(F.sort_array(F.collect_list(
-                F.struct("other_id", "cnt")))).alias("neighbors")))
+    # Two plain lists take half the room of one of structs while they are gathered.
+    return (cooc.groupBy("item_id").agg(F.collect_list("other_id").alias("others"), F.collect_list("cnt").alias("cnts"))
+            .select("item_id", F.map_from_entries(F.sort_array(F.arrays_zip("others", "cnts"))).alias("neighbors")))
 
 
 def cooccurrence_lines(rows: DataFrame) -> DataFrame:
