@@ -290,3 +290,9 @@ def test_fixed_rounds_clustering_of_posts_matches_numpy(spark, small_dir):
     for r in rows:
         assert np.allclose(r.center, x[labels == r.cluster].mean(axis=0))
         assert r.silhouette == pytest.approx(_brute_silhouette(x, labels), abs=1e-9)
+
+
+def test_a_training_task_gets_a_bounded_share_of_the_posts():
+    assert E.training_tasks(0) == E.training_tasks(1_000_000) == E.TRAINING_TASKS
+    for posts in (3_000_000, 50_000_000):
+        assert posts / E.training_tasks(posts) <= E.TASK_POSTS
