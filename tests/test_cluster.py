@@ -292,6 +292,23 @@ def test_fixed_rounds_clustering_of_posts_matches_numpy(spark, small_dir):
         assert r.silhouette == pytest.approx(_brute_silhouette(x, labels), abs=1e-9)
 
 
+def test_nearest_centre_is_exact_where_distances_are_close():
+    rng = np.random.default_rng(3)
+    centers = rng.normal(size=(6, 8))
+    centers[3], centers[5] = centers[1], centers[0] + 1e-15
+    x = np.concatenate([rng.normal(size=(200, 8)), (centers[1] + centers[2])[None] / 2, centers, np.zeros((1, 8))])
+    d = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
+    idx, distance = VX._nearest_np(x, centers)
+    assert (idx == d.argmin(axis=1)).all() and np.allclose(distance, d.min(axis=1), rtol=1e-12, atol=0)
+
+
+def test_fixed_rounds_do_not_join_points_to_their_clusters(spark):
+    df = spark.createDataFrame([(i, [float(i % 3), 1.0]) for i in range(9)], "vec_id long, vector array<double>")
+    assignment, centers = VX.kmeans_fixed_rounds(df, k=3, max_rounds=5, dim=2)
+    assert {r.vec_id: r.vector for r in assignment.collect()} == {i: [float(i % 3), 1.0] for i in range(9)}
+    assert "Join" not in centers._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_training_task_gets_a_bounded_share_of_the_posts():
     assert E.training_tasks(0) == E.training_tasks(1_000_000) == E.TRAINING_TASKS
     for posts in (3_000_000, 50_000_000):
