@@ -355,3 +355,14 @@ def test_matrix_changes_spread_one_user_over_tasks(spark):
         assert {(r.item_id, r.other_id): r.cnt for r in got} == want and len(got) == len(want)
     tasks = R.changed_pairs(baskets, 7).filter("i >= 10").groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) > 1
+
+
+def test_unrated_candidates_take_little_room(spark, tmp_path):
+    ratings = spark.range(4000).selectExpr(
+        "CAST(id % 2000 AS string) AS user_id", "id * 7919 % 1500 AS item_id", "1.0D AS rating")
+    R.unrated_candidates(ratings).write.parquet(str(tmp_path / "unrated"))
+    found = spark.read.parquet(str(tmp_path / "unrated"))
+    rows = 2000 * 1500 - 4000
+    assert found.count() == found.distinct().count() == rows
+    assert found.join(ratings, ["user_id", "item_id"], "left_semi").isEmpty()
+    assert sum(f.stat().st_size for f in (tmp_path / "unrated").glob("*.parquet")) < rows / 2
