@@ -162,6 +162,14 @@ def test_word2vec_vocabulary_and_half_vector(spark):
     assert not emb[3].any() and not emb[4].any()
 
 
+def test_document_vectors_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(E, "TASK_VECTORS", 100)
+    docs = spark.range(0, 1000, 1, 1).select(F.col("id").alias("row_id"), F.array(F.lit("a"), F.lit("b")).alias("tokens"))
+    vectors = E.embed_with_model(E.fit_word_vectors(docs, seed=1, vectorSize=8), docs)
+    shares = [r["count"] for r in vectors.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 1000 and max(shares) < 200
+
+
 def test_word2vec_needs_vocabulary(spark):
     docs = spark.createDataFrame([(1, ["a", "b"])], "row_id long, tokens array<string>")
     with pytest.raises(Exception):
