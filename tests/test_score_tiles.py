@@ -54,6 +54,12 @@ def test_zero_scores_come_from_every_tile(ratings):
     assert _found(R.recommend(ratings)) == {k: s for k, (s, _) in _scores().items()}
 
 
+def test_a_user_leaves_a_tile_once_with_all_scores(ratings):
+    plan = R.recommend(ratings)._jdf.queryExecution().optimizedPlan().toString()
+    above = plan.split("MapInArrow")[0]
+    assert "posexplode(scores" in above and "Repartition" not in above and "Aggregate" not in above
+
+
 def test_best_scores_are_ranked_over_all_tiles(ratings):
     want = {}
     for (u, i), (s, hit) in _scores().items():
