@@ -4,6 +4,7 @@ import pytest
 
 from loomkit.operators import recommend as R
 from loomkit.operators import score_tiles
+from loomkit.plans import recommend_jobs
 
 # made-up ratings with repeats, zero and negative ratings, equal scores and a user without company
 ROWS = [(f"u{u}", 1 + (u * (i + 2) + i * i) % 11, float((u + i) % 5 - 1)) for u in range(14) for i in range(1 + u % 5)]
@@ -79,3 +80,12 @@ def test_better_items_are_counted_over_all_tiles(spark, ratings):
     got = {r.user_id: r.better for r in R.better_counts(ui, R.cooccurrence_from_counts(ui), table).collect()}
     assert got == {u: sum((-s, i) < (-mark[1], mark[0]) for (v, i), s in hits.items() if v == u)
                    for u, mark in marks.items()}
+
+
+def test_repeated_deliveries_leave_scores_alone(spark, tmp_path):
+    lines = [("a.csv", 1, "1,10,5"), ("a.csv", 2, "1,11,3"), ("b.csv", 1, "2,10,4")]  # made-up ratings
+    spark.createDataFrame(lines + lines[:2], "file_name string, line_no long, line string") \
+        .write.parquet(f"{tmp_path}/rating_lines.parquet")
+    scores = recommend_jobs.recommend_scores_clean(spark, str(tmp_path))
+    assert [tuple(r) for r in scores.collect()] == [("2", 11, 4.0)]
+    assert "posexplode(scores" in scores._jdf.queryExecution().optimizedPlan().toString().split("MapInArrow")[0]
