@@ -310,6 +310,13 @@ def test_nearest_centre_is_exact_where_distances_are_close():
     assert (idx == d.argmin(axis=1)).all() and np.allclose(distance, d.min(axis=1), rtol=1e-12, atol=0)
 
 
+def test_rounds_read_vectors_as_blocks_of_bytes(spark):
+    df = spark.range(0, 5000, 1, 2).selectExpr("id AS vec_id", "array(double(id), 1.0D) AS vector")
+    blocks = [np.frombuffer(r.block).reshape(-1, 2) for r in VX._packed(df, 2).collect()]
+    assert len(blocks) < 10
+    assert np.array_equal(np.concatenate(blocks), [[i, 1.0] for i in range(5000)])
+
+
 def test_fixed_rounds_do_not_join_points_to_their_clusters(spark):
     df = spark.createDataFrame([(i, [float(i % 3), 1.0]) for i in range(9)], "vec_id long, vector array<double>")
     assignment, centers = VX.kmeans_fixed_rounds(df, k=3, max_rounds=5, dim=2)
