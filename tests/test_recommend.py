@@ -366,3 +366,14 @@ def test_unrated_candidates_take_little_room(spark, tmp_path):
     assert found.count() == found.distinct().count() == rows
     assert found.join(ratings, ["user_id", "item_id"], "left_semi").isEmpty()
     assert sum(f.stat().st_size for f in (tmp_path / "unrated").glob("*.parquet")) < rows / 2
+
+
+def test_few_weights_leave_a_large_matrix_in_place(spark, monkeypatch):
+    monkeypatch.setattr(R, "BROADCAST_MATRIX_CELLS", 1)
+    matrix = spark.createDataFrame([(1, 2, 3), (2, 1, 3), (1, 3, 1), (3, 1, 1)], "item_id long, other_id long, cnt long")
+    weights = spark.createDataFrame([("a", 2, 2.0), ("a", 3, 0.5), ("b", 1, 1.0)], "user_id string, item_id long, r double")
+    got = R.matrix_products(weights, matrix)
+    assert sorted(map(tuple, got.collect())) == [("a", 1, 6.5), ("b", 2, 3.0), ("b", 3, 1.0)]
+    # Only the sums are shuffled.
+    plan = got._jdf.queryExecution().sparkPlan().toString() + got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Repartition" not in plan and "SortMergeJoin" not in plan
